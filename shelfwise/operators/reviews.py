@@ -26,14 +26,21 @@ def invalid_reason(asin: str = "asin", overall: str = "overall") -> Column:
             .when(bad_rating, F.lit(INVALID_RATING)))
 
 
+# Among versions with the same arrival and review time, the remaining columns
+# decide, so that reruns always keep the same row.
+TIE_BREAK = ("overall", "summary", "reviewText", "reviewerName", "reviewTime", "helpful")
+
+
 def current_versions(reviews: DataFrame, keys: tuple[str, ...] = ("reviewerID", "asin"),
                      order: tuple[str, ...] = ("loaded_at", "unixReviewTime")) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values.
 
     Written as a ``max_by`` aggregation rather than a window, so partial
     aggregation keeps a heavily revised review from landing whole in one
-    task. NULL keys group together.
+    task. NULL keys group together. Ties on ``order`` are broken by the
+    other columns (NULL lowest), so the choice is deterministic.
     """
     cols = reviews.columns
-    best = F.max_by(F.struct(*cols), F.struct(*order)).alias("best")
+    tie = [c for c in TIE_BREAK if c in cols and c not in order and c not in keys]
+    best = F.max_by(F.struct(*cols), F.struct(*order, *tie)).alias("best")
     return reviews.groupBy(*keys).agg(best).select("best.*")
