@@ -1,0 +1,85 @@
+"""A keyed Parquet table that micro-batches upsert into.
+
+Rows are spread over hash buckets of the key (a partition column). An
+upsert reads only the buckets its rows fall in, merges them with one full
+outer join, cuts the lineage with a reliable checkpoint (the files are about
+to be replaced) and rewrites just those buckets with dynamic partition
+overwrite. Replacing a key's row with the same row is a no-op, so replaying
+a micro-batch after a failure leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.session import checkpoint_root
+from shelfwise.sources.sinks import path_exists, write_table
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    """Parquet table with one row per key, updated by merging batches."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def create(self, df: DataFrame) -> None:
+        write_table(self._bucketed(df), self.path, partition_by=[BUCKET])
+
+    def upsert(self, batch: DataFrame,
+               incoming_wins: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None
+               ) -> None:
+        """Merge ``batch`` (at most one row per key) into the table.
+
+        ``incoming_wins(current, incoming)`` may decide whether an incoming
+        row replaces the stored row of the same key; ``current(name)`` and
+        ``incoming(name)`` give the two rows' columns. By default it always
+        does. Keys compare NULL-safely.
+        """
+        b = self._bucketed(batch)
+        if not self.exists():
+            self.create(batch)
+            return
+        touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        cur = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        cols = [c for c in b.columns if c not in self.keys and c != BUCKET]
+        inc = b.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys], F.col(BUCKET).alias("_in_bucket"),
+                       *[F.col(c).alias(f"_in_{c}") for c in cols])
+        cond = None
+        for k in self.keys:
+            c = cur[k].eqNullSafe(inc[f"_in_{k}"])
+            cond = c if cond is None else cond & c
+        j = cur.join(inc, cond, "full")
+        has_in = F.col("_in_bucket").isNotNull()
+        has_cur = F.col(BUCKET).isNotNull()
+        take = has_in
+        if incoming_wins is not None:
+            rule = incoming_wins(lambda c: F.col(c), lambda c: F.col(f"_in_{c}"))
+            take = has_in & (~has_cur | F.coalesce(rule, F.lit(True)))
+        merged = j.select(
+            *[F.when(has_in, F.col(f"_in_{k}")).otherwise(F.col(k)).alias(k) for k in self.keys],
+            *[F.when(take, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
+            F.coalesce(F.col("_in_bucket"), F.col(BUCKET)).alias(BUCKET),
+        )
+        checkpoint_root(self.spark)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
