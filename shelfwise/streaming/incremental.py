@@ -10,7 +10,7 @@ leaves the previous version current; a run with no new rows writes nothing.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,13 @@ from shelfwise.sources.sinks import publish
 _STATE_SCHEMA = "asin string, n_reviews long, n_ratings long, sum_rating double"
 
 
+def _micros(t: datetime) -> int:
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=timezone.utc)
+    delta = t - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 class IncrementalRatings:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -49,31 +56,34 @@ class IncrementalRatings:
             return self.spark.createDataFrame([], _STATE_SCHEMA)
         return self.spark.read.parquet(f"{self._version_path(v)}/sums")
 
-    def bound(self) -> datetime | None:
-        """Exclusive upper bound of ``loaded_at`` already consumed."""
+    def bound(self) -> int | None:
+        """Exclusive upper bound of ``loaded_at`` already consumed, in
+        microseconds since 1970 (kept as an integer so no precision is lost)."""
         v = self.current_version()
         if v == 0:
             return None
-        return self.spark.read.schema("bound timestamp").json(f"{self._version_path(v)}/bound").first()["bound"]
+        return self.spark.read.schema("bound_us long").json(f"{self._version_path(v)}/bound").first()["bound_us"]
 
     # -- runs -----------------------------------------------------------------
     def run(self, reviews: DataFrame, upto: datetime | None = None) -> int:
         """Fold in newly arrived reviews; return the current version number."""
         lo = self.bound()
+        arrival = F.unix_micros("loaded_at")
+        up = None if upto is None else _micros(upto)
         new = reviews
         if lo is not None:
-            new = new.where(F.col("loaded_at") >= F.lit(lo))
-        if upto is not None:
-            new = new.where(F.col("loaded_at") < F.lit(upto))
-        new = new.select("asin", usable("overall").alias("r"), "loaded_at")
+            new = new.where(arrival >= F.lit(lo))
+        if up is not None:
+            new = new.where(arrival < F.lit(up))
+        new = new.select("asin", usable("overall").alias("r"), arrival.alias("arrival"))
         delta = (new.where(F.col("asin").isNotNull()).groupBy("asin")
                  .agg(F.count(F.lit(1)).alias("d_reviews"), F.count("r").alias("d_ratings"),
                       F.sum("r").alias("d_sum")))
-        latest = new.agg(F.max("loaded_at")).first()[0]
-        if upto is not None:
-            hi = upto
+        latest = new.agg(F.max("arrival")).first()[0]
+        if up is not None:
+            hi = max(up, lo) if lo is not None else up
         elif latest is not None:
-            hi = latest + timedelta(microseconds=1)
+            hi = latest + 1
         else:
             hi = lo
         v = self.current_version()
@@ -89,7 +99,7 @@ class IncrementalRatings:
         )
         staged = f"{self.state_dir}/.staging-v{v + 1:08d}-{id(merged):x}"
         merged.write.mode("errorifexists").parquet(f"{staged}/sums")
-        (self.spark.createDataFrame([(hi,)], "bound timestamp")
+        (self.spark.createDataFrame([(hi,)], "bound_us long")
          .coalesce(1).write.mode("errorifexists").json(f"{staged}/bound"))
         publish(self.spark, staged, self._version_path(v + 1))
         return v + 1
