@@ -31,6 +31,13 @@ def invalid_reason(asin: str = "asin", overall: str = "overall") -> Column:
 TIE_BREAK = ("overall", "summary", "reviewText", "reviewerName", "reviewTime", "helpful")
 
 
+def is_valid_review(asin: str = "asin", overall: str = "overall") -> Column:
+    """The same test as :func:`invalid_reason` as a plain conjunction, so the
+    NULL check on ``asin`` is pushed down to the file scan."""
+    a, r = F.col(asin), F.col(overall)
+    return a.isNotNull() & a.rlike("^[A-Z0-9]{10}$") & (r.isNull() | (~F.isnan(r) & r.between(1.0, 5.0)))
+
+
 def current_versions(reviews: DataFrame, keys: tuple[str, ...] = ("reviewerID", "asin"),
                      order: tuple[str, ...] = ("loaded_at", "unixReviewTime")) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values.

@@ -87,7 +87,7 @@ def classify_reviews(reviews: DataFrame) -> DataFrame:
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed review rows, all columns as stored, repeats kept."""
     r = tables.reviews(spark, data_dir)
-    return r.where(R.invalid_reason().isNull())
+    return r.where(R.is_valid_review())
 
 
 def run_review_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
