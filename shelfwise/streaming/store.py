@@ -24,11 +24,14 @@ BUCKET = "_bucket"
 class KeyedTable:
     """Parquet table with one row per key, updated by merging batches."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
+        """``buckets`` defaults to ``spark.sql.shuffle.partitions``, the
+        session's sizing of one unit of parallel work. It must stay the same
+        for the life of a table."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
@@ -40,7 +43,9 @@ class KeyedTable:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
     def create(self, df: DataFrame) -> None:
-        write_table(self._bucketed(df), self.path, partition_by=[BUCKET])
+        # One writer task per bucket, so each bucket is one file.
+        b = self._bucketed(df)
+        write_table(b.repartition(self.buckets, BUCKET), self.path, partition_by=[BUCKET])
 
     def upsert(self, batch: DataFrame,
                incoming_wins: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None
@@ -80,6 +85,6 @@ class KeyedTable:
             F.coalesce(F.col("_in_bucket"), F.col(BUCKET)).alias(BUCKET),
         )
         checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True)
+        merged = merged.checkpoint(eager=True).repartition(len(touched), BUCKET)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
