@@ -20,6 +20,7 @@ from shelfwise.operators.profile import missing_profile as profile_columns
 from shelfwise.operators.stats import median_scalar, moment_sums, pearson_from_sums
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document
+from shelfwise.sources.text_files import read_csv_text, read_csv_typed
 
 
 def _dump_missing(df: DataFrame, name: str):
@@ -163,6 +164,27 @@ def report_document(dump: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_exports(spark: SparkSession, products_csv: str, reviews_csv: str,
+                     multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The product export (as text) and the reviews (typed) from CSV files.
+
+    Only the columns the questions use are parsed; missing-value tokens of
+    the reviews file become NULL before typing.
+    """
+    dump = read_csv_text(spark, products_csv, tables.PRODUCT_DUMP, multi_line)
+    reviews = read_csv_typed(spark, reviews_csv, tables.REVIEWS, multi_line)
+    return dump, reviews
+
+
+def run_quality_report_csv(spark: SparkSession, products_csv: str, reviews_csv: str, out_path: str,
+                           multi_line: bool = False) -> float:
+    """The six-question report from CSV exports; returns wall-clock seconds."""
+    start = time.time()
+    dump, reviews = read_csv_exports(spark, products_csv, reviews_csv, multi_line)
+    write_json_document(report_document(dump, reviews), out_path)
+    return time.time() - start
+
+
 def run_quality_report(spark: SparkSession, data_dir: str, out_path: str) -> float:
     """Answer the six questions, write one JSON report, return wall-clock seconds.
 

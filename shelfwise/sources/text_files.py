@@ -21,12 +21,19 @@ _NESTED_JSON = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | T.StructType,
                   multi_line: bool = False) -> DataFrame:
-    """Read a CSV file with a header, every column as text."""
+    """Read the named columns of a CSV file with a header, all as text.
+
+    Columns are found by their header names (their order in the file does
+    not matter) and nothing is inferred; Spark parses only the columns
+    selected.
+    """
     names = columns.fieldNames() if isinstance(columns, T.StructType) else list(columns)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
-            .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
-            .option("nullValue", None).option("emptyValue", "").csv(path))
+    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
+           .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").csv(path))
+    missing = [n for n in names if n not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column(s) {missing}")
+    return raw.select(*names)
 
 
 def typed(df: DataFrame, schema: T.StructType, missing_tokens=MISSING_TOKENS) -> DataFrame:
@@ -56,4 +63,5 @@ def write_csv(df: DataFrame, path: str) -> None:
             if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
             for f in df.schema.fields]
     (df.select(*cols).write.option("header", "true").option("escape", '"')
-     .option("nullValue", None).mode("errorifexists").csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .mode("errorifexists").csv(path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans import catalog, export, learned, quality, reviews
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_table
+from shelfwise.functions.literals import MISSING_TOKENS
 from shelfwise.sources.text_files import read_csv_text, read_csv_typed, write_csv
 from tests.compare import normalise
 
@@ -113,3 +114,23 @@ def test_learned_tasks_save_documents(spark, sf001, tmp_path):
     doc8 = read_doc(f"{out}/task_8")
     assert doc8["best_depth"] in learned.DEPTHS
     assert os.path.isdir(f"{out}/models/category_encoding")
+
+
+def test_quality_report_from_csv_exports(spark, odd, tmp_path):
+    exports = {}
+    for name in ("product_dump", "reviews"):
+        exports[name] = str(tmp_path / f"{name}.csv")
+        df = tables.read_table(spark, odd, name)
+        # Column order in a file does not matter: columns are found by name.
+        write_csv(df.select(*reversed(df.columns)), exports[name])
+    dump, revs = quality.read_csv_exports(spark, exports["product_dump"], exports["reviews"], multi_line=True)
+    from_csv = quality.quality_report_of(dump, revs)
+    # In a CSV export an empty or token text cell is a missing value.
+    reviews = tables.reviews(spark, odd)
+    as_in_csv = reviews.select(*[F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name)).alias(f.name)
+                                 if f.dataType.simpleString() == "string" else F.col(f.name)
+                                 for f in reviews.schema.fields])
+    from_tables = quality.quality_report_of(tables.product_dump(spark, odd), as_in_csv)
+    assert normalise([tuple(r) for r in from_csv.collect()]) == normalise([tuple(r) for r in from_tables.collect()])
+    out = str(tmp_path / "report")
+    assert quality.run_quality_report_csv(spark, exports["product_dump"], exports["reviews"], out, True) > 0
