@@ -122,3 +122,20 @@ def test_incremental_enrichment(spark, odd, oracle, tmp_path):
     assert job.run(reviews) == 2
     assert job.run(reviews) == 2  # nothing new: no new version
     assert diff(job.enrichment(tables.products(spark, odd)), oracle, reference_sql("rating_enrichment"), 7) is None
+
+
+def test_next_change_times_across_hours(spark):
+    from datetime import datetime, timezone
+    from shelfwise.operators.changes import next_change_times
+    ts = lambda h, m: datetime(2014, 7, 1, h, m, tzinfo=timezone.utc)
+    # Made-up changes of one product: two in one hour (tied time), one an
+    # hour later, one after an idle day.
+    rows = [("A", 1, ts(1, 5)), ("A", 2, ts(1, 5)), ("A", 3, ts(2, 0)), ("A", 4, ts(1, 59)),
+            ("B", 9, ts(3, 0))]
+    df = spark.createDataFrame(rows, "asin string, update_id long, changed_at timestamp")
+    from pyspark.sql import functions as F
+    out = next_change_times(df).select("update_id", F.unix_micros("valid_to").alias("t"))
+    got = {r["update_id"]: r["t"] for r in out.collect()}
+    us = lambda h, m: int(ts(h, m).timestamp()) * 1_000_000
+    assert got[1] == us(1, 5) and got[2] == us(1, 59) and got[4] == us(2, 0)
+    assert got[3] is None and got[9] is None
