@@ -130,3 +130,23 @@ def test_deeper_tree_can_win(spark):
     s = RG.side()
     scores, best, _ = RG.tune_depth(data.where(s == RG.FIT), data.where(s == RG.VALID), (2, 8))
     assert best == 8 and scores[8] < scores[2]
+
+
+def test_nearest_vectors_match_known_neighbours(spark, sf001):
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    got = TX.nearest(emb, [0], 3, key="vec_id", vector="embedding").orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [365, 334, 387]
+    assert [round(r["similarity"], 6) for r in got] == [0.369994, 0.362722, 0.331139]
+
+
+def test_nearest_vectors_brute_force(spark, sf001):
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    rows = {r["vec_id"]: np.array(r["embedding"], dtype=float) for r in emb.collect()}
+    probes = [3, 17, 499]
+    got = TX.nearest(emb, probes, 5, key="vec_id", vector="embedding").collect()
+    for p in probes:
+        q = rows[p]
+        sims = {i: float(q @ v / (np.linalg.norm(q) * np.linalg.norm(v))) for i, v in rows.items() if i != p}
+        expected = sorted(sims, key=lambda i: (-sims[i], i))[:5]
+        mine = [r["vec_id"] for r in sorted((r for r in got if r["probe"] == p), key=lambda r: r["rank"])]
+        assert mine == expected
