@@ -51,3 +51,25 @@ def current_versions(reviews: DataFrame, keys: tuple[str, ...] = ("reviewerID",
     tie = [c for c in TIE_BREAK if c in cols and c not in order and c not in keys]
     best = F.max_by(F.struct(*cols), F.struct(*order, *tie)).alias("best")
     return reviews.groupBy(*keys).agg(best).select("best.*")
+
+
+def rating_revisions(reviews: DataFrame, keys: tuple[str, ...] = ("reviewerID", "asin"),
+                     order: tuple[str, ...] = ("loaded_at", "unixReviewTime")) -> DataFrame:
+    """Reviews whose current version carries another rating than the first.
+
+    Versions are the distinct rows of one (reviewer, product); the first and
+    the current one come from ``min_by``/``max_by`` aggregations, so a much
+    revised review is combined map-side.
+    """
+    cols = reviews.columns
+    tie = [c for c in TIE_BREAK if c in cols and c not in order and c not in keys]
+    ordering = F.struct(*order, *tie)
+    agg = reviews.groupBy(*keys).agg(
+        F.count_distinct(F.struct(*cols)).alias("n_versions"),
+        F.min_by(F.struct("overall", "loaded_at"), ordering).alias("first"),
+        F.max_by(F.struct("overall", "loaded_at"), ordering).alias("current"))
+    return (agg.where(~F.col("first.overall").eqNullSafe(F.col("current.overall")))
+            .select(*keys, "n_versions", F.col("first.overall").alias("first_rating"),
+                    F.col("current.overall").alias("current_rating"),
+                    F.col("first.loaded_at").alias("first_loaded_at"),
+                    F.col("current.loaded_at").alias("current_loaded_at")))

@@ -35,3 +35,8 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n_changes"),
                                         F.count_if(F.col("d") > F.lit(24 * 3_600_000_000)).alias("n_late"),
                                         (F.max("d") / F.lit(3_600_000_000.0)).alias("max_delay_hours")))
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upsert of the change feed with the price before and after it."""
+    return CH.price_changes(tables.products(spark, data_dir), tables.product_updates(spark, data_dir))

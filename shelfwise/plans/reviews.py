@@ -142,3 +142,8 @@ def run_reviews_to_parquet(spark: SparkSession, source_path: str, out_path: str,
     # Each task writes its own files per month (Spark sorts by the partition
     # column within a task), so a busy month is spread over many tasks.
     return write_table(df, out_path, partition_by=["review_month"])
+
+
+def review_rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews revised to another star rating: first and current rating."""
+    return R.rating_revisions(tables.reviews(spark, data_dir))
