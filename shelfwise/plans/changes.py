@@ -40,3 +40,29 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upsert of the change feed with the price before and after it."""
     return CH.price_changes(tables.products(spark, data_dir), tables.product_updates(spark, data_dir))
+
+
+def run_catalog_upsert(spark: SparkSession, data_dir: str, catalog_path: str) -> str:
+    """Merge the change feed into the catalogue table at ``catalog_path`` in place.
+
+    The table is created from the base catalogue on first use. Only the hash
+    buckets holding changed products are rewritten; the last applied
+    (changed_at, update_id) and tombstones are kept per product, so applying
+    the same feed again, or rerunning after a stop, changes nothing.
+    """
+    from shelfwise.streaming.jobs import bootstrap_catalog, catalog_store, merge_changes
+    store = catalog_store(spark, catalog_path)
+    bootstrap_catalog(store, tables.products(spark, data_dir))
+    merge_changes(store, tables.product_updates(spark, data_dir))
+    return catalog_path
+
+
+def read_merged_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    from shelfwise.streaming.jobs import catalog_store, read_catalog
+    return read_catalog(catalog_store(spark, catalog_path))
+
+
+def run_catalog_history(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the validity-interval history table."""
+    from shelfwise.sources.sinks import write_table
+    return write_table(catalog_history(spark, data_dir), out_path)

@@ -83,6 +83,12 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.processed_catalog(tables.products(spark, data_dir))
 
 
+def run_processed_catalog(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the model-ready catalogue read by the word-vector and encoding jobs."""
+    from shelfwise.sources.sinks import write_table
+    return write_table(_processed(spark, data_dir), out_path)
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     processed = _processed(spark, data_dir)
     indexer = EN.category_pipeline().getStages()[0].fit(processed.select("category"))
@@ -119,6 +125,12 @@ def rating_predictions(spark: SparkSession, data_dir: str, depth: int = 5, seed:
     return RG.predictions(model, test).select("example_id", "overall", "prediction")
 
 
+def run_rating_predictions(spark: SparkSession, data_dir: str, out_path: str, seed: int = 42) -> str:
+    """Write the depth-5 tree's scored test table."""
+    from shelfwise.sources.sinks import write_table
+    return write_table(rating_predictions(spark, data_dir, 5, seed), out_path)
+
+
 def rating_regression(spark: SparkSession, data_dir: str, depth: int = 5, seed: int = 42) -> DataFrame:
     """Test RMSE of a depth-5 regression tree fitted on all training rows."""
     return rating_predictions(spark, data_dir, depth, seed).agg(RG.rmse("overall", "prediction").alias("test_rmse"))

@@ -134,3 +134,26 @@ def test_quality_report_from_csv_exports(spark, odd, tmp_path):
     assert normalise([tuple(r) for r in from_csv.collect()]) == normalise([tuple(r) for r in from_tables.collect()])
     out = str(tmp_path / "report")
     assert quality.run_quality_report_csv(spark, exports["product_dump"], exports["reviews"], out, True) > 0
+
+
+def test_catalog_upsert_in_place_is_idempotent(spark, odd, tmp_path):
+    from shelfwise.plans import changes
+    from shelfwise.plans.reference_sql import reference_sql
+    from tests.compare import diff, duckdb_views
+    path = str(tmp_path / "catalog")
+    changes.run_catalog_upsert(spark, odd, path)
+    first = changes.read_merged_catalog(spark, path)
+    con = duckdb_views(odd)
+    assert diff(first, con, reference_sql("catalog_upsert"), 7) is None
+    before = {f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    changes.run_catalog_upsert(spark, odd, path)
+    assert diff(changes.read_merged_catalog(spark, path), con, reference_sql("catalog_upsert"), 7) is None
+    assert len(before) > 0
+
+
+def test_table_runners(spark, sf001, tmp_path):
+    from shelfwise.plans import changes
+    assert spark.read.parquet(changes.run_catalog_history(spark, sf001, str(tmp_path / "h"))).count() > 0
+    assert spark.read.parquet(learned.run_rating_predictions(spark, sf001, str(tmp_path / "p"))).count() > 0
+    assert spark.read.parquet(learned.run_processed_catalog(spark, sf001, str(tmp_path / "c"))).count() == \
+        tables.products(spark, sf001).count()
