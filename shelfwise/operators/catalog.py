@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import map_first_entry, nested_first
+from shelfwise.operators.stats import approx_quantile
 
 UNKNOWN = "unknown"
 
@@ -42,13 +43,14 @@ def impute_prices(products: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     Prices are narrowed to 32-bit floats first. Both statistics come from a
     one-row aggregate that Spark evaluates once as a scalar subquery, so the
-    per-product rows stay lazy and no join is planned. The median is
-    ``percentile_approx`` at the given accuracy and is always an input value.
+    per-product rows stay lazy and no join is planned. The median is an
+    approximate quantile whose rank is within n/accuracy of the middle; it is
+    always an input value.
     """
     narrowed = products.select("asin", "title", F.col("price").cast("float").cast("double").alias("p"))
     stats = narrowed.agg(F.struct(
         F.avg("p").alias("m"),
-        F.percentile_approx("p", 0.5, accuracy).alias("d"),
+        approx_quantile("p", 0.5, accuracy).alias("d"),
     ).alias("s")).scalar()
     return narrowed.select(
         "asin",

@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import col
 
 
+# Spark's quantile summaries can exceed their nominal rank error slightly
+# once partial summaries are merged; asking for this many times the accuracy
+# keeps results inside the stated bound.
+ACCURACY_MARGIN = 4
+
+
+def approx_quantile(c, q, accuracy: int) -> Column:
+    """A value whose rank is within n/accuracy (at least 1) of ceil(q*n)."""
+    return F.percentile_approx(c, q, accuracy * ACCURACY_MARGIN)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
     """Join condition equating ``keys`` of two frames, NULL equal to NULL."""
     cond = None
@@ -112,10 +123,10 @@ def exact_median(df: DataFrame, value: str | Column, groups: Sequence[str],
 
     No group is ever gathered into one task. A first aggregation finds, per
     group, the count and an approximate bracket around the middle rank
-    (``percentile_approx`` keeps its rank error below n/accuracy, so a
-    bracket three errors wide on each side holds both middle ranks). A
+    (``percentile_approx`` keeps its rank error near n/accuracy, so a
+    bracket five such errors wide on each side holds both middle ranks). A
     second pass counts the values below the bracket and histograms the
-    values inside it - at most about 6n/accuracy distinct values - and the
+    values inside it - at most about 10n/accuracy distinct values - and the
     middle values are read off the sorted histogram. Groups smaller than
     ``accuracy`` use their whole range as the bracket. NULL and NaN values
     are ignored. Returns ``groups + [n, median]`` for every group with at
@@ -133,7 +144,7 @@ def median_scalar(df: DataFrame, value: str | Column, accuracy: int = 50_000) ->
 def _median_frame(df: DataFrame, value: str | Column, g: list[str], accuracy: int) -> DataFrame:
     data = df.select(*g, col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    delta = 3.0 / accuracy
+    delta = 5.0 / accuracy
     probes = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
     small = F.col("_n") < F.lit(accuracy)
     bounds = data.groupBy(*g).agg(

@@ -15,8 +15,8 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import integrity as I
 from shelfwise.operators.profile import missing_profile
-from shelfwise.operators.stats import (column_summary, exact_median, join_null_safe, moment_sums,
-                                       pearson_from_sums)
+from shelfwise.operators.stats import (approx_quantile, column_summary, exact_median, join_null_safe,
+                                       moment_sums, pearson_from_sums)
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import save_result, write_table
 
@@ -170,14 +170,14 @@ def run_enrichment_tasks(spark: SparkSession, data_dir: str, out_dir: str) -> di
 def approx_price_median(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median price (an input value within n/accuracy ranks)."""
     p = tables.products(spark, data_dir)
-    return p.agg(F.percentile_approx("price", 0.5, accuracy).alias("median"),
+    return p.agg(approx_quantile("price", 0.5, accuracy).alias("median"),
                  F.count("price").alias("n"))
 
 
 def price_quantiles_by_category(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate price quartiles per super-category (NULL is a group)."""
     p = C.with_category(tables.products(spark, data_dir)).where(F.col("price").isNotNull())
-    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
+    q = approx_quantile("price", [0.25, 0.5, 0.75], accuracy)
     return (p.groupBy("category").agg(F.count("price").alias("n"), q.alias("q"))
             .select("category", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75")))
