@@ -282,6 +282,33 @@ def price_rating_corr_by_category(spark: SparkSession, data_dir: str) -> DataFra
                                               pearson_from_sums().alias("r"))
 
 
+# Modified z-score scale (0.6745 is the normal distribution's upper
+# quartile) and the usual cut-off above which a value is an outlier.
+MAD_SCALE = 0.6745
+OUTLIER_CUTOFF = 3.5
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products priced far from their super-category's median.
+
+    Per super-category: the exact median price m and the exact median
+    absolute deviation MAD = median(|price - m|). A product is an outlier
+    when its modified z-score 0.6745 * (price - m) / MAD exceeds 3.5 in
+    absolute value (categories with MAD 0 flag nothing). Both medians are
+    distributed selections, so no category is gathered into one task.
+    """
+    priced = C.with_category(tables.products(spark, data_dir)) \
+        .where(F.col("price").isNotNull() & F.col("category").isNotNull()).select("asin", "category", "price")
+    med = exact_median(priced, "price", ["category"]).select("category", F.col("median").alias("category_median"))
+    dev = priced.join(med, "category").withColumn("_dev", F.abs(F.col("price") - F.col("category_median")))
+    mad = exact_median(dev, "_dev", ["category"]).select("category", F.col("median").alias("category_mad"))
+    z = F.lit(MAD_SCALE) * (F.col("price") - F.col("category_median")) / F.col("category_mad")
+    return (dev.join(mad, "category")
+            .where(F.col("category_mad") > 0)
+            .select("asin", "category", "price", "category_median", "category_mad", z.alias("modified_z"))
+            .where(F.abs("modified_z") > OUTLIER_CUTOFF))
+
+
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality-and-popularity line per product."""
     products = tables.products(spark, data_dir)
