@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import literals as L
 from shelfwise.functions.columns import extract_ids
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document, write_table
 
@@ -70,8 +71,8 @@ def run_product_dump_ingest(spark: SparkSession, source_path: str, out_dir: str,
     parsed = parse_export(grouped)
     failing = F.filter(F.array(*[F.when(F.col(f"_fail_{c}"), F.lit(c)) for c in CHECKED]),
                        lambda x: x.isNotNull())
-    staged = write_table(parsed.withColumn("_failing", failing), f"{out_dir}/_parsed")
-    p = spark.read.parquet(staged)
+    checkpoint_root(spark)
+    p = parsed.withColumn("_failing", failing).checkpoint(eager=True)
     ok = F.size("_failing") == 0
     typed = write_table(typed_rows(p.where(ok)), f"{out_dir}/typed")
     quarantine = write_table(

@@ -10,6 +10,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import reviews as R
 from shelfwise.operators.profile import describe_measures
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document, write_table
 
@@ -94,12 +95,11 @@ def run_review_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     """Write clean rows, quarantined rows with a reason code, and counts per reason.
 
     The input is read with its declared schema. Classification is one pass;
-    it is materialised once so both outputs and the counts agree.
+    it is checkpointed once (into the shared checkpoint folder) so both
+    outputs and the counts agree.
     """
-    r = tables.reviews(spark, data_dir)
-    staged = classify_reviews(r)
-    staged_path = write_table(staged, f"{out_dir}/_classified")
-    classified = spark.read.parquet(staged_path)
+    checkpoint_root(spark)
+    classified = classify_reviews(tables.reviews(spark, data_dir)).checkpoint(eager=True)
     clean = write_table(classified.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/clean")
     quarantine = write_table(classified.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
     counts = classified.groupBy(F.coalesce("reason", F.lit("valid")).alias("reason")).agg(

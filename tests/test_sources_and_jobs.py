@@ -42,7 +42,7 @@ def test_reviews_to_parquet_round_trip(spark, odd, tmp_path):
     back = spark.read.parquet(out).select(*tables.REVIEW_COLUMNS)
     src = tables.reviews(spark, odd)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
-    assert not any(name.startswith("reviews.__staging") for name in os.listdir(tmp_path))
+    assert not any("__staging" in name for name in os.listdir(tmp_path))
 
 
 def test_enrichment_documents_rerun_identically(spark, sf001, tmp_path):
@@ -101,7 +101,10 @@ def test_write_table_replaces_atomically(spark, tmp_path):
     write_table(spark.range(3), path)
     write_table(spark.range(5), path)
     assert spark.read.parquet(path).count() == 5
-    assert sorted(os.listdir(tmp_path)) == ["t"]
+    names = sorted(os.listdir(tmp_path))
+    # The previous version is kept aside, never deleted; no staging is left.
+    assert names[0] == "t" and len(names) == 2 and names[1].startswith("t.__previous-")
+    assert spark.read.parquet(str(tmp_path / names[1])).count() == 3
 
 
 def test_learned_tasks_save_documents(spark, sf001, tmp_path):
