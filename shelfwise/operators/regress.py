@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
@@ -48,18 +49,23 @@ def predictions(model: DecisionTreeRegressionModel, rows: DataFrame, out: str =
 
 
 def tune_depth(fit_rows: DataFrame, valid_rows: DataFrame, depths: Sequence[int] = (5, 7, 9, 12),
-               seed: int = 42) -> tuple[dict[int, float], int, dict[int, DecisionTreeRegressionModel]]:
+               seed: int = 42, parallelism: int | None = None
+               ) -> tuple[dict[int, float], int, dict[int, DecisionTreeRegressionModel]]:
     """Fit one tree per depth on ``fit_rows``; score all on ``valid_rows`` in one pass.
 
     Returns validation RMSE per depth, the best depth (lowest RMSE, ties to
-    the shallower tree) and the fitted models. The two sides are persisted
-    for the duration of the sweep (recomputed from lineage if an executor is
-    lost) and released afterwards.
+    the shallower tree) and the fitted models. The fits are submitted
+    concurrently from ``parallelism`` threads (all depths by default), as
+    MLlib's tuning does, so their jobs share the cluster. The two sides are
+    persisted for the duration of the sweep (recomputed from lineage if an
+    executor is lost) and released afterwards.
     """
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     valid_rows = valid_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = {d: fit_tree(fit_rows, d, seed) for d in depths}
+        with ThreadPoolExecutor(max_workers=parallelism or len(depths)) as pool:
+            fitted = list(pool.map(lambda d: fit_tree(fit_rows, d, seed), depths))
+        models = dict(zip(depths, fitted))
         scored = valid_rows
         for d, m in models.items():
             scored = predictions(m, scored, f"p{d}")

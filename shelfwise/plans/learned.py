@@ -8,6 +8,7 @@ to ``task_8``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,33 +177,47 @@ def feature_means(spark: SparkSession, data_dir: str, width: int = 8) -> DataFra
 
 def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
                       probes: Sequence[str] = DEFAULT_PROBES, seed: int = 42) -> dict[str, object]:
-    """Run tasks 5-8, save each result document and keep the fitted models."""
-    saved: dict[str, object] = {}
-    tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed)
-    vocab_size = 0 if model is None else model.getVectors().count()
-    syn = (_empty_neighbours(spark) if model is None else TX.nearest_words(TX.word_vectors(model), probes, 10))
-    pairs = syn.groupBy("probe").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "similarity"))).alias("l"))
-    doc5 = tokens.agg(F.count(F.lit(1)).alias("count_total")).select(
-        "count_total", F.lit(vocab_size).cast("long").alias("size_vocabulary"),
-        *[pairs.where(F.col("probe") == p).select(F.transform("l", lambda x: F.array(x["word"], x["similarity"].cast("string")))).scalar().alias(f"word_{i}_synonyms")
-          for i, p in enumerate(probes)])
-    saved["task_5"] = save_result(doc5, out_dir, "task_5")
-    if model is not None:
-        model.write().overwrite().save(f"{out_dir}/models/word_vectors")
-
-    processed = _processed(spark, data_dir)
-    enc = EN.fit_category_models(processed)
-    enc.write().overwrite().save(f"{out_dir}/models/category_encoding")
-    saved["task_6"] = save_result(EN.encoding_summary(processed, enc), out_dir, "task_6")
-
-    reg = rating_regression(spark, data_dir, 5, seed)
-    saved["task_7"] = save_result(reg, out_dir, "task_7")
-
-    scores, best, models, test_rmse = tune_tree_depth(spark, data_dir, DEPTHS, seed)
-    models[best].write().overwrite().save(f"{out_dir}/models/best_tree")
-    saved["task_8"] = save_result(_tuning_frame(spark, scores, best, test_rmse), out_dir, "task_8")
-    return saved
+    """Run tasks 5-8, save each result document and keep the fitted models.
+
+    The four tasks are independent; they are submitted concurrently so their
+    Spark jobs share the cluster instead of waiting on each other.
+    """
+
+    def words() -> str:
+        tokens = title_tokens(spark, data_dir)
+        model = fit_title_model(tokens, seed)
+        vocab_size = 0 if model is None else model.getVectors().count()
+        syn = _empty_neighbours(spark) if model is None else TX.nearest_words(TX.word_vectors(model), probes, 10)
+        pairs = syn.groupBy("probe").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "word", "similarity"))).alias("l"))
+        doc = tokens.agg(F.count(F.lit(1)).alias("count_total")).select(
+            "count_total", F.lit(vocab_size).cast("long").alias("size_vocabulary"),
+            *[pairs.where(F.col("probe") == p)
+              .select(F.transform("l", lambda x: F.array(x["word"], x["similarity"].cast("string")))).scalar()
+              .alias(f"word_{i}_synonyms") for i, p in enumerate(probes)])
+        path = save_result(doc, out_dir, "task_5")
+        if model is not None:
+            model.write().overwrite().save(f"{out_dir}/models/word_vectors")
+        return path
+
+    def encoding() -> str:
+        processed = _processed(spark, data_dir)
+        enc = EN.fit_category_models(processed)
+        enc.write().overwrite().save(f"{out_dir}/models/category_encoding")
+        return save_result(EN.encoding_summary(processed, enc), out_dir, "task_6")
+
+    def regression() -> str:
+        return save_result(rating_regression(spark, data_dir, 5, seed), out_dir, "task_7")
+
+    def tuning() -> str:
+        scores, best, models, test_rmse = tune_tree_depth(spark, data_dir, DEPTHS, seed)
+        models[best].write().overwrite().save(f"{out_dir}/models/best_tree")
+        return save_result(_tuning_frame(spark, scores, best, test_rmse), out_dir, "task_8")
+
+    tasks = {"task_5": words, "task_6": encoding, "task_7": regression, "task_8": tuning}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def learned_tasks_run(spark: SparkSession, data_dir: str) -> DataFrame:
