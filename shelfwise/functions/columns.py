@@ -30,10 +30,6 @@ def usable(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing_number(c: str | Column) -> Column:
-    """True when a double is NULL or NaN."""
-    c = col(c)
-    return c.isNull() | F.isnan(c)
 
 
 def nested_first(c: str | Column) -> Column:
@@ -106,6 +102,3 @@ def date_text(date_col: str | Column) -> Column:
     d = col(date_col)
     return F.format_string("%02d %02d, %04d", F.month(d), F.dayofmonth(d), F.year(d))
 
-
-def hours_between(later: str | Column, earlier: str | Column) -> Column:
-    return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(3_600_000_000.0)

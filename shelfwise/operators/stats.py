@@ -21,13 +21,6 @@ def approx_quantile(c, q, accuracy: int) -> Column:
     return F.percentile_approx(c, q, accuracy * ACCURACY_MARGIN)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Join condition equating ``keys`` of two frames, NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -188,9 +181,3 @@ def _median_frame(df: DataFrame, value: str | Column, g: list[str], accuracy: in
     return per_group.select(*g, F.col("_n").alias("n"),
                             ((picked["a"] + picked["b"]) / 2).alias("median"))
 
-
-def unpivot_row(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
-                name_col: str, value_col: str, value_type: str = "double") -> DataFrame:
-    """Turn the named columns of each row into (name, value) rows."""
-    casted = df.select(*ids, *[F.col(c).cast(value_type).alias(c) for c in columns])
-    return casted.unpivot(list(ids), list(columns), name_col, value_col)

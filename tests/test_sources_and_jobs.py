@@ -160,3 +160,10 @@ def test_table_runners(spark, sf001, tmp_path):
     assert spark.read.parquet(learned.run_rating_predictions(spark, sf001, str(tmp_path / "p"))).count() > 0
     assert spark.read.parquet(learned.run_processed_catalog(spark, sf001, str(tmp_path / "c"))).count() == \
         tables.products(spark, sf001).count()
+
+
+def test_review_dedup_table(spark, odd, tmp_path):
+    out = reviews.run_review_dedup(spark, odd, str(tmp_path / "dedup"))
+    table = spark.read.parquet(out)
+    assert table.count() == reviews.review_dedup(spark, odd).count()
+    assert table.groupBy("reviewerID", "asin").count().where("count > 1").count() == 0
