@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def orphan_rows(child: DataFrame, parent_keys: DataFrame, key: str = "asin") -> DataFrame:
-    """Child rows whose key equals no parent key (NULL matches only NULL)."""
+def orphan_keys(child: DataFrame, parent_keys: DataFrame, key: str = "asin") -> DataFrame:
+    """Distinct child keys equal to no parent key (NULL matches only NULL)."""
+    keys = child.select(F.col(key).alias("__k")).distinct()
     parents = parent_keys.select(F.col(key).alias("__parent")).distinct()
-    return child.join(parents, child[key].eqNullSafe(parents["__parent"]), "left_anti")
+    return keys.join(parents, keys["__k"].eqNullSafe(parents["__parent"]), "left_anti")
+
+
+def orphan_rows(child: DataFrame, parent_keys: DataFrame, key: str = "asin") -> DataFrame:
+    """Child rows whose key equals no parent key (NULL matches only NULL).
+
+    The orphan keys are found first from distinct keys (a hot key collapses
+    map-side); the child rows are then semi-joined to that small set, which
+    adaptive execution broadcasts once it has measured it, so child rows are
+    not shuffled by key and a hot key never lands in one task.
+    """
+    bad = orphan_keys(child, parent_keys, key)
+    return child.join(bad, child[key].eqNullSafe(bad["__k"]), "left_semi")
 
 
 def orphan_summary(child: DataFrame, parent_keys: DataFrame, key: str = "asin") -> DataFrame:
@@ -19,7 +32,8 @@ def orphan_summary(child: DataFrame, parent_keys: DataFrame, key: str = "asin")
     anti join, so a key holding a large share of the rows costs one row.
     """
     counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    orphans = orphan_rows(counts, parent_keys, key)
+    parents = parent_keys.select(F.col(key).alias("__parent")).distinct()
+    orphans = counts.join(parents, counts[key].eqNullSafe(parents["__parent"]), "left_anti")
     return orphans.agg(
         (F.count(F.lit(1)) > 0).cast("int").alias("flag"),
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("n_rows"),

@@ -315,8 +315,10 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = E.review_stats_by_product(tables.reviews(spark, data_dir)).select(
         "asin", "n_reviews", F.col("mean_rating").alias("meanRating"))
     edges = E.relation_edges(products).where(F.col("dst").isNotNull())
-    known = products.select(F.col("asin").alias("dst"))
-    dangling = (edges.join(known, "dst", "left_anti").groupBy("src")
+    # Unknown ids first (distinct ids, a popular id collapses map-side), then
+    # the edges naming them: a small set that can be broadcast.
+    unknown = I.orphan_keys(edges.select(F.col("dst").alias("asin")), products.select("asin"))
+    dangling = (edges.join(unknown, edges["dst"] == unknown["__k"], "left_semi").groupBy("src")
                 .agg(F.count(F.lit(1)).alias("n_dangling")).withColumnRenamed("src", "asin"))
     base = products.select(
         "asin",
