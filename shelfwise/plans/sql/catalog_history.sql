@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (valid_from AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to) FROM (
 WITH u AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, lower(trim(op)) AS o, row_number() OVER (PARTITION BY update_id) AS rn
@@ -12,3 +14,4 @@ FROM products p LEFT JOIN f ON f.asin = p.asin
 UNION ALL
 SELECT asin, update_id, title, price, categories, salesRank, related, changed_at, valid_to, valid_to IS NULL
 FROM c WHERE o = 'upsert'
+)

@@ -1,5 +1,7 @@
 -- Per upsert: the price in effect just before it (previous change, NULL
 -- after a delete; the base catalogue's before the first change) and after.
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (changed_at AT TIME ZONE 'UTC' AS changed_at) FROM (
 WITH u AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, lower(trim(op)) AS o, row_number() OVER (PARTITION BY update_id) AS rn
@@ -17,3 +19,4 @@ WITH u AS (
   WHERE c.o = 'upsert'
 )
 SELECT *, CASE WHEN old_price <> 0 THEN (new_price - old_price) / old_price * 100 END AS pct_change FROM x
+)

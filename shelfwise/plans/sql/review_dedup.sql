@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (loaded_at AT TIME ZONE 'UTC' AS loaded_at) FROM (
 WITH d AS (SELECT DISTINCT * FROM reviews),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY reviewerID, asin ORDER BY loaded_at DESC, unixReviewTime DESC,
@@ -6,3 +8,4 @@ r AS (
   FROM d
 )
 SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+)

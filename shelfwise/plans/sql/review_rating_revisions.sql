@@ -1,4 +1,6 @@
 -- Reviews whose current version has another rating than their first.
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (first_loaded_at AT TIME ZONE 'UTC' AS first_loaded_at, current_loaded_at AT TIME ZONE 'UTC' AS current_loaded_at) FROM (
 WITH d AS (SELECT DISTINCT * FROM reviews),
 r AS (
   SELECT *,
@@ -16,3 +18,4 @@ SELECT l.reviewerID, l.asin, l.n_versions, f.overall AS first_rating, l.overall
        f.loaded_at AS first_loaded_at, l.loaded_at AS current_loaded_at
 FROM l JOIN f ON f.reviewerID = l.reviewerID AND f.asin IS NOT DISTINCT FROM l.asin
 WHERE f.overall IS DISTINCT FROM l.overall
+)
