@@ -167,3 +167,14 @@ def test_review_dedup_table(spark, odd, tmp_path):
     table = spark.read.parquet(out)
     assert table.count() == reviews.review_dedup(spark, odd).count()
     assert table.groupBy("reviewerID", "asin").count().where("count > 1").count() == 0
+
+
+def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
+    from shelfwise.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"rating_enrichment", "quality_report", "catalog_upsert", "review_stream_dedup"} <= set(jobs)
+    assert main(["list"]) == 0
+    assert "rating_enrichment" in capsys.readouterr().out
+    out = str(tmp_path / "ratings")
+    assert main(["run", "rating_enrichment", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == tables.products(spark, sf001).count()
