@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.sinks import path_exists, write_table
@@ -24,14 +25,19 @@ BUCKET = "_bucket"
 class KeyedTable:
     """Parquet table with one row per key, updated by merging batches."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None,
+                 schema: T.StructType | str | None = None):
         """``buckets`` defaults to ``spark.sql.shuffle.partitions``, the
-        session's sizing of one unit of parallel work. It must stay the same
-        for the life of a table."""
+        session's sizing of one unit of parallel work, and must stay the
+        same for the life of a table. With ``schema`` the table reads as an
+        empty frame of that shape before any row has been written."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        if isinstance(schema, str):
+            schema = T._parse_datatype_string(schema)
+        self.schema = schema
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
@@ -40,7 +46,12 @@ class KeyedTable:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        if self.schema is None:
+            return self.spark.read.parquet(self.path).drop(BUCKET)
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.LongType())])
+        return self.spark.read.schema(stored).parquet(self.path).drop(BUCKET)
 
     def create(self, df: DataFrame) -> None:
         # One writer task per bucket, so each bucket is one file.
