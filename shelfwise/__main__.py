@@ -20,6 +20,7 @@ MODULES = (quality, catalog, reviews, export, changes, learned, streams)
 
 
 def available_jobs() -> dict:
+    """Every job function, by name."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
@@ -34,6 +35,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line."""
     parser = argparse.ArgumentParser(prog="python -m shelfwise")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

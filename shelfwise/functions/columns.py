@@ -21,6 +21,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -58,6 +59,7 @@ def extract_ids(c: str | Column) -> Column:
 
 
 def is_valid_asin(c: str | Column) -> Column:
+    """True for exactly ten upper-case letters or digits."""
     return F.coalesce(col(c).rlike(ASIN_PATTERN), F.lit(False))
 
 

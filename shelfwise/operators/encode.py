@@ -33,6 +33,7 @@ def category_index(processed: DataFrame, model) -> DataFrame:
 
 
 def category_vectors(processed: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per product: category index, one-hot vector and projection."""
     out = model.transform(processed)
     return out.select("asin", "categoryIndex", vector_to_array("categoryOneHot").alias("categoryOneHot"),
                       vector_to_array("categoryPCA").alias("categoryPCA"))

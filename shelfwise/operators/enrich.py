@@ -68,6 +68,7 @@ def neighbour_prices(products: DataFrame, relation: str = "also_viewed") -> Data
 
 
 def also_viewed_prices(products: DataFrame) -> DataFrame:
+    """meanPriceAlsoViewed and countAlsoViewed per product."""
     out = neighbour_prices(products, "also_viewed")
     return out.select("asin", F.col("meanPrice").alias("meanPriceAlsoViewed"),
                       F.col("count").cast("long").alias("countAlsoViewed"))

@@ -31,18 +31,21 @@ def side(example_id: str | Column = "example_id", seed: int = 42, valid_share: f
 
 
 def fit_tree(train: DataFrame, depth: int, seed: int = 42, max_bins: int = 32) -> DecisionTreeRegressionModel:
+    """Fit a seeded regression tree of the given depth."""
     dt = DecisionTreeRegressor(maxDepth=depth, maxBins=max_bins, impurity="variance", seed=seed,
                                featuresCol="features", labelCol="overall")
     return dt.fit(train)
 
 
 def rmse(label: str | Column, prediction: str | Column) -> Column:
+    """Root mean squared difference of two columns (an aggregate)."""
     y = F.col(label) if isinstance(label, str) else label
     p = F.col(prediction) if isinstance(prediction, str) else prediction
     return F.sqrt(F.avg((y - p) * (y - p)))
 
 
 def predictions(model: DecisionTreeRegressionModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
+    """Score rows with a tree into the ``out`` column."""
     m = model.copy()
     m.setPredictionCol(out)
     return m.transform(rows)

@@ -38,6 +38,7 @@ TASK_FIELDS = {
 # ---- task 1: ratings ---------------------------------------------------------
 
 def rating_enrichment_summary_of(enriched: DataFrame) -> DataFrame:
+    """The seven summary fields of the rating enrichment table."""
     s = column_summary(enriched, "asin", ["meanRating", "countRating"],
                        null_counts=[("numNulls_meanRating", "meanRating"),
                                     ("numNulls_countRating", "countRating")])
@@ -45,16 +46,19 @@ def rating_enrichment_summary_of(enriched: DataFrame) -> DataFrame:
 
 
 def rating_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and count of review ratings for every catalogue product."""
     return E.rating_enrichment(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
 
 
 def rating_enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the rating enrichment in its seven fixed fields."""
     return rating_enrichment_summary_of(rating_enrichment(spark, data_dir))
 
 
 # ---- task 2: flattening --------------------------------------------------------
 
 def catalog_flatten_summary_of(flat: DataFrame) -> DataFrame:
+    """The seven summary fields of the flattened catalogue."""
     s = column_summary(flat, "asin", ["bestSalesRank"],
                        null_counts=[("numNulls_category", "category"),
                                     # As in the original task: counts NULL ranks.
@@ -65,16 +69,19 @@ def catalog_flatten_summary_of(flat: DataFrame) -> DataFrame:
 
 
 def catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Super-category and first listed sales-rank category and rank per product."""
     return C.flatten_catalog(tables.products(spark, data_dir))
 
 
 def catalog_flatten_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the flattened catalogue in its seven fixed fields."""
     return catalog_flatten_summary_of(catalog_flatten(spark, data_dir))
 
 
 # ---- task 3: also-viewed prices -----------------------------------------------
 
 def also_viewed_prices_summary_of(prices: DataFrame) -> DataFrame:
+    """The seven summary fields of the also-viewed price table."""
     s = column_summary(prices, "asin", ["meanPriceAlsoViewed", "countAlsoViewed"],
                        null_counts=[("numNulls_meanPriceAlsoViewed", "meanPriceAlsoViewed"),
                                     ("numNulls_countAlsoViewed", "countAlsoViewed")])
@@ -82,16 +89,19 @@ def also_viewed_prices_summary_of(prices: DataFrame) -> DataFrame:
 
 
 def also_viewed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price and list length of each product's also-viewed products."""
     return E.also_viewed_prices(tables.products(spark, data_dir))
 
 
 def also_viewed_prices_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the also-viewed price table in its seven fixed fields."""
     return also_viewed_prices_summary_of(also_viewed_prices(spark, data_dir))
 
 
 # ---- task 4: imputation --------------------------------------------------------
 
 def impute_catalog_summary_of(imputed: DataFrame) -> DataFrame:
+    """The eight summary fields of the imputed catalogue."""
     s = column_summary(imputed, "asin", ["meanImputedPrice", "medianImputedPrice"],
                        null_counts=[("numNulls_meanImputedPrice", "meanImputedPrice"),
                                     ("numNulls_medianImputedPrice", "medianImputedPrice")])
@@ -100,20 +110,24 @@ def impute_catalog_summary_of(imputed: DataFrame) -> DataFrame:
 
 
 def impute_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices filled with the mean and approximate median; missing titles 'unknown'."""
     return C.impute_prices(tables.products(spark, data_dir))
 
 
 def impute_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the imputed catalogue in its eight fixed fields."""
     return impute_catalog_summary_of(impute_catalog(spark, data_dir))
 
 
 def processed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready rows: asin, imputed title and filled super-category."""
     return C.processed_catalog(tables.products(spark, data_dir))
 
 
 # ---- all four tasks --------------------------------------------------------------
 
 def enrichment_tables(products: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+    """The four feature tasks' per-product tables, keyed task_1 to task_4."""
     return {
         "task_1": E.rating_enrichment(products, reviews),
         "task_2": C.flatten_catalog(products),
@@ -144,6 +158,7 @@ def enrichment_summaries(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def enrichment_tasks_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four feature tasks' summary fields as (task, field, value) rows."""
     return enrichment_summaries(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
 
 
@@ -208,6 +223,7 @@ def catalog_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_supercategory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per super-category of the typed catalogue, most common first."""
     p = tables.products(spark, data_dir)
     return (p.select(nested_first("categories").alias("category")).where(F.col("category").isNotNull())
             .groupBy("category").agg(F.count(F.lit(1)).alias("n"))
@@ -334,19 +350,23 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_prices_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean related-product price and list length per product and relation."""
     return E.related_prices_by_relation(tables.products(spark, data_dir))
 
 
 def related_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One edge per listed id of every relation: src, relation, position, dst."""
     return E.relation_edges(tables.products(spark, data_dir))
 
 
 def dangling_related_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related ids naming no product, with reference and source counts."""
     products = tables.products(spark, data_dir)
     return I.dangling_ids(E.relation_edges(products), products)
 
 
 def unreferenced_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that no related list of any product mentions."""
     products = tables.products(spark, data_dir)
     return I.unreferenced(products, E.relation_edges(products))
 

@@ -16,14 +16,17 @@ DEFAULT_AS_OF = datetime(2014, 8, 16, tzinfo=timezone.utc)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue after applying the latest change per product."""
     return CH.upsert_catalog(tables.products(spark, data_dir), tables.product_updates(spark, data_dir))
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The catalogue as it stood at moment ``t`` (changes made at or before it)."""
     return CH.catalog_as_of(tables.products(spark, data_dir), tables.product_updates(spark, data_dir), t)
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of every product image from the change feed."""
     return CH.history(tables.products(spark, data_dir), tables.product_updates(spark, data_dir))
 
 
@@ -58,6 +61,7 @@ def run_catalog_upsert(spark: SparkSession, data_dir: str, catalog_path: str) ->
 
 
 def read_merged_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The live rows of a catalogue table maintained by :func:`run_catalog_upsert`."""
     from shelfwise.streaming.jobs import catalog_store, read_catalog
     return read_catalog(catalog_store(spark, catalog_path))
 

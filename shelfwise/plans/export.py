@@ -33,11 +33,13 @@ def parse_export(dump: DataFrame) -> DataFrame:
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
+    """The typed columns of a parsed export."""
     return parsed.select("asin", F.col("_title").alias("title"), F.col("_price").alias("price"),
                          *[F.col(f"_{c}").alias(c) for c in NESTED])
 
 
 def any_failure():
+    """True when any checked cell of a parsed export row fails."""
     out = None
     for c in CHECKED:
         out = F.col(f"_fail_{c}") if out is None else out | F.col(f"_fail_{c}")
@@ -51,6 +53,7 @@ def product_dump_ingest_of(dump: DataFrame) -> DataFrame:
 
 
 def product_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct export rows whose present cells all parse, typed."""
     return product_dump_ingest_of(tables.product_dump(spark, data_dir))
 
 

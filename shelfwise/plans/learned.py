@@ -34,6 +34,7 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- word vectors --------------------------------------------------------------
 
 def title_vocabulary(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Title tokens occurring at least ``min_count`` times, with counts."""
     return TX.vocabulary(title_tokens(spark, data_dir), min_count)
 
 
@@ -91,22 +92,26 @@ def run_processed_catalog(spark: SparkSession, data_dir: str, out_path: str) ->
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of each processed super-category, most frequent first."""
     processed = _processed(spark, data_dir)
     indexer = EN.category_pipeline().getStages()[0].fit(processed.select("category"))
     return EN.category_index(processed, indexer)
 
 
 def category_encoding(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Product count and mean one-hot and PCA vectors of the super-category."""
     processed = _processed(spark, data_dir)
     return EN.encoding_summary(processed, EN.fit_category_models(processed, k))
 
 
 def category_vectors(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Per product: category index, one-hot vector and 15-component projection."""
     processed = _processed(spark, data_dir)
     return EN.category_vectors(processed, EN.fit_category_models(processed, k))
 
 
 def category_pca_variance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Variance and share of the trace captured by each principal component."""
     processed = _processed(spark, data_dir)
     return EN.pca_variance(processed, EN.fit_category_models(processed, k))
 
@@ -138,11 +143,13 @@ def rating_regression(spark: SparkSession, data_dir: str, depth: int = 5, seed:
 
 
 def train_valid_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Fitting or validation side of every training example, three to one."""
     ex = tables.rating_examples(spark, data_dir).where(F.col("split") == "train")
     return ex.select("example_id", RG.side("example_id", seed).alias("side"))
 
 
 def tune_tree_depth(spark: SparkSession, data_dir: str, depths: Sequence[int] = DEPTHS, seed: int = 42):
+    """Validation RMSE per depth, best depth, fitted trees and test RMSE."""
     train, test = _split(spark, data_dir)
     s = RG.side("example_id", seed)
     scores, best, models = RG.tune_depth(train.where(s == RG.FIT), train.where(s == RG.VALID), depths, seed)

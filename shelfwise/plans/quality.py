@@ -72,6 +72,7 @@ def supercategory_counts_of(dump: DataFrame) -> DataFrame:
 
 
 def orphan_reviews_of(dump: DataFrame, reviews: DataFrame) -> DataFrame:
+    """flag, n_rows and n_ids of reviews naming no exported product."""
     return orphan_summary(reviews.select("asin"), dump.select("asin"))
 
 
@@ -83,30 +84,37 @@ def dangling_related_of(dump: DataFrame) -> DataFrame:
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent missing per column of the product export and reviews."""
     return missing_profile_of(tables.product_dump(spark, data_dir), tables.reviews(spark, data_dir))
 
 
 def price_rating_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of export price and review rating over matching reviews."""
     return price_rating_corr_of(tables.product_dump(spark, data_dir), tables.reviews(spark, data_dir))
 
 
 def price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, std, exact median, min and max of export prices."""
     return price_stats_of(tables.product_dump(spark, data_dir))
 
 
 def supercategory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows per super-category, most common first."""
     return supercategory_counts_of(tables.product_dump(spark, data_dir))
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any review names a product missing from the export, with counts."""
     return orphan_reviews_of(tables.product_dump(spark, data_dir), tables.reviews(spark, data_dir))
 
 
 def dangling_related(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether related-text ids and export ids differ in either direction."""
     return dangling_related_of(tables.product_dump(spark, data_dir))
 
 
 def quality_answers(dump: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+    """The six answers as separate lazy DataFrames, keyed q1 to q6."""
     return {
         "q1": missing_profile_of(dump, reviews),
         "q2": price_rating_corr_of(dump, reviews),
@@ -138,6 +146,7 @@ def quality_report_of(dump: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six data-quality answers as (question, field, value) rows."""
     return quality_report_of(tables.product_dump(spark, data_dir), tables.reviews(spark, data_dir))
 
 

@@ -15,8 +15,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 @lru_cache(maxsize=None)
 def reference_sql(name: str) -> str:
+    """The DuckDB statement stating what the named job returns."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a DuckDB statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -82,6 +82,7 @@ def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- ingest ------------------------------------------------------------------
 
 def classify_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews with a ``reason`` column: NULL when valid, else why not."""
     return reviews.withColumn("reason", R.invalid_reason())
 
 
@@ -114,10 +115,12 @@ def review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_review_dedup(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the table of current review versions."""
     return write_table(review_dedup(spark, data_dir), out_path)
 
 
 def reviews_with_month(reviews: DataFrame) -> DataFrame:
+    """Reviews with their UTC review month added."""
     return reviews.withColumn("review_month", utc_month_start(utc_date_from_seconds("unixReviewTime")))
 
 

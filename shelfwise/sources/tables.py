@@ -86,20 +86,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed catalogue."""
     return read_table(spark, data_dir, "products")
 
 
 def product_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text export of the catalogue."""
     return read_table(spark, data_dir, "product_dump")
 
 
 def product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue change feed."""
     return read_table(spark, data_dir, "product_updates")
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer reviews."""
     return read_table(spark, data_dir, "reviews")
 
 
 def rating_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test rows for rating prediction."""
     return read_table(spark, data_dir, "rating_examples")

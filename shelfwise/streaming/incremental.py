@@ -29,6 +29,7 @@ def _micros(t: datetime) -> int:
 
 
 class IncrementalRatings:
+    """Per-product rating sums refreshed from new reviews only."""
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
