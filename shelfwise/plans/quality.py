@@ -63,12 +63,16 @@ def price_stats_of(dump: DataFrame) -> DataFrame:
                       *[round_half_even(c, 2).alias(c) for c in ("min", "max")], "n")
 
 
-def supercategory_counts_of(dump: DataFrame) -> DataFrame:
-    """Export rows per super-category, most common first, then by name."""
+def supercategory_counts_of(dump: DataFrame, ordered: bool = True) -> DataFrame:
+    """Export rows per super-category, most common first, then by name.
+
+    ``ordered=False`` skips the final sort (and its sampling pass) where the
+    rows feed an unordered result.
+    """
     cat = nested_first(L.parse_literal("categories", "categories"))
-    return (dump.select(cat.alias("category")).where(F.col("category").isNotNull())
-            .groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), F.asc("category")))
+    counts = (dump.select(cat.alias("category")).where(F.col("category").isNotNull())
+              .groupBy("category").agg(F.count(F.lit(1)).alias("n")))
+    return counts.orderBy(F.desc("n"), F.asc("category")) if ordered else counts
 
 
 def orphan_reviews_of(dump: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -113,13 +117,13 @@ def dangling_related(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_related_of(tables.product_dump(spark, data_dir))
 
 
-def quality_answers(dump: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+def quality_answers(dump: DataFrame, reviews: DataFrame, ordered: bool = True) -> dict[str, DataFrame]:
     """The six answers as separate lazy DataFrames, keyed q1 to q6."""
     return {
         "q1": missing_profile_of(dump, reviews),
         "q2": price_rating_corr_of(dump, reviews),
         "q3": price_stats_of(dump),
-        "q4": supercategory_counts_of(dump),
+        "q4": supercategory_counts_of(dump, ordered),
         "q5": orphan_reviews_of(dump, reviews),
         "q6": dangling_related_of(dump),
     }
@@ -127,7 +131,7 @@ def quality_answers(dump: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]
 
 def quality_report_of(dump: DataFrame, reviews: DataFrame) -> DataFrame:
     """All six answers as (question, field, value) rows, values as doubles."""
-    a = quality_answers(dump, reviews)
+    a = quality_answers(dump, reviews, ordered=False)
     q1 = a["q1"].select(F.lit("q1").alias("question"),
                         F.concat_ws(".", "table", "column").alias("field"),
                         F.col("pct").cast("double").alias("value"))
@@ -153,7 +157,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_document(dump: DataFrame, reviews: DataFrame) -> DataFrame:
     """The report as one row with nested fields ``q1.reviews``, ``q1.products``
     and ``q2`` to ``q6``; per-column and per-category maps are built by Spark."""
-    a = quality_answers(dump, reviews)
+    a = quality_answers(dump, reviews, ordered=False)
 
     def as_map(df: DataFrame, key: str, value: str):
         return df.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(key, value))))).scalar()
