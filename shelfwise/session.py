@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,30 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one named table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def partitions_for(nbytes: int, target_bytes: int = 128 << 20, minimum: int = 1, maximum: int = 100_000) -> int:
+    """How many partitions of about ``target_bytes`` hold ``nbytes``."""
+    return max(minimum, min(maximum, -(-nbytes // target_bytes)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Use ``n`` shuffle partitions while starting something that captures
+    the setting (a streaming query keeps its state partitioning for life);
+    the session's own value is restored afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
