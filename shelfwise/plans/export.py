@@ -10,6 +10,7 @@ from shelfwise.functions.columns import extract_ids
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document, write_table
+from shelfwise.sources.text_files import read_csv_text
 
 NESTED = ("categories", "salesRank", "related")
 CHECKED = ("price",) + NESTED
@@ -66,10 +67,14 @@ def run_product_dump_ingest(spark: SparkSession, source_path: str, out_dir: str,
     unchanged to ``quarantine`` with the names of their failing columns; the
     ``counts`` document reports rows read, written, quarantined and repeated.
     """
-    reader = spark.read.schema(tables.PRODUCT_DUMP).format(fmt)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    dump = reader.load(source_path)
+    if fmt == "csv":
+        multi_line = (options or {}).get("multiLine", "true").lower() == "true"
+        dump = read_csv_text(spark, source_path, tables.PRODUCT_DUMP, multi_line=multi_line)
+    else:
+        reader = spark.read.schema(tables.PRODUCT_DUMP).format(fmt)
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
+        dump = reader.load(source_path)
     grouped = dump.groupBy(*dump.columns).agg(F.count(F.lit(1)).alias("_copies"))
     parsed = parse_export(grouped)
     failing = F.filter(F.array(*[F.when(F.col(f"_fail_{c}"), F.lit(c)) for c in CHECKED]),

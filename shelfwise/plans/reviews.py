@@ -13,6 +13,7 @@ from shelfwise.operators.profile import describe_measures
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document, write_table
+from shelfwise.sources.text_files import read_csv_typed
 
 
 def review_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +135,21 @@ def run_reviews_to_parquet(spark: SparkSession, source_path: str, out_path: str,
     """Convert a raw review export once into a table partitioned by review month.
 
     The export is read with the declared review schema (never inferred) in
-    any format Spark reads (parquet, json, csv, ...). The table is written
+    any format Spark reads (parquet, json, ...); CSV columns are found by
+    header name and typed column by column, nested cells from their JSON
+    text. The table is written
     into a staging folder and published with one rename, so an interrupted
     write leaves no partial partition visible.
     """
-    reader = spark.read.schema(tables.REVIEWS).format(fmt)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    df = reviews_with_month(reader.load(source_path))
+    if fmt == "csv":
+        multi_line = (options or {}).get("multiLine", "true").lower() == "true"
+        raw = read_csv_typed(spark, source_path, tables.REVIEWS, multi_line=multi_line)
+    else:
+        reader = spark.read.schema(tables.REVIEWS).format(fmt)
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
+        raw = reader.load(source_path)
+    df = reviews_with_month(raw)
     # Each task writes its own files per month (Spark sorts by the partition
     # column within a task), so a busy month is spread over many tasks.
     return write_table(df, out_path, partition_by=["review_month"])

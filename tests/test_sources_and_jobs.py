@@ -178,3 +178,25 @@ def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
     out = str(tmp_path / "ratings")
     assert main(["run", "rating_enrichment", sf001, out]) == 0
     assert spark.read.parquet(out).count() == tables.products(spark, sf001).count()
+
+
+def test_csv_exports_convert_and_ingest(spark, odd, tmp_path):
+    src = tables.reviews(spark, odd)
+    csv_path = str(tmp_path / "reviews_csv")
+    write_csv(src, csv_path)
+    out = reviews.run_reviews_to_parquet(spark, csv_path, str(tmp_path / "reviews"), fmt="csv")
+    back = spark.read.parquet(out).select(*tables.REVIEW_COLUMNS)
+    # In a CSV export an empty or token cell (including NaN) is a missing value.
+    def as_in_csv(f):
+        c = F.col(f.name)
+        if f.dataType.simpleString() == "string":
+            return F.when(~c.isin(*MISSING_TOKENS), c).alias(f.name)
+        if f.dataType.simpleString() == "double":
+            return F.when(~F.isnan(c), c).alias(f.name)
+        return c
+    expected = src.select(*[as_in_csv(f) for f in src.schema.fields])
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    dump_csv = str(tmp_path / "dump_csv")
+    write_csv(tables.product_dump(spark, odd), dump_csv)
+    outs = export.run_product_dump_ingest(spark, dump_csv, str(tmp_path / "ingest"), fmt="csv")
+    assert read_doc(outs["counts"])["read"] == tables.product_dump(spark, odd).count()
