@@ -70,3 +70,29 @@ def run_catalog_history(spark: SparkSession, data_dir: str, out_path: str) -> st
     """Write the validity-interval history table."""
     from shelfwise.sources.sinks import write_table
     return write_table(catalog_history(spark, data_dir), out_path)
+
+
+def category_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How best sales ranks moved from the base catalogue to the merged one.
+
+    Products present in both, with the same best-sales category and a rank
+    on both sides, are compared per category: n_products, how many ranks
+    improved (smaller) or worsened, and the exact median rank before and
+    after (distributed selections, no category gathered in one task).
+    """
+    from shelfwise.operators.catalog import flatten_catalog
+    from shelfwise.operators.stats import exact_median
+    base = tables.products(spark, data_dir)
+    before = flatten_catalog(base).select("asin", F.col("bestSalesCategory").alias("c"),
+                                          F.col("bestSalesRank").alias("r0"))
+    after = flatten_catalog(CH.upsert_catalog(base, tables.product_updates(spark, data_dir))).select(
+        "asin", F.col("bestSalesCategory").alias("c"), F.col("bestSalesRank").alias("r1"))
+    both = before.join(after, ["asin", "c"]).where(F.col("r0").isNotNull() & F.col("r1").isNotNull())
+    counts = both.groupBy("c").agg(F.count(F.lit(1)).alias("n_products"),
+                                   F.count_if(F.col("r1") < F.col("r0")).alias("n_improved"),
+                                   F.count_if(F.col("r1") > F.col("r0")).alias("n_worsened"))
+    m0 = exact_median(both, "r0", ["c"]).select("c", F.col("median").alias("median_rank_before"))
+    m1 = exact_median(both, "r1", ["c"]).select("c", F.col("median").alias("median_rank_after"))
+    return (counts.join(m0, "c").join(m1, "c")
+            .select(F.col("c").alias("bestSalesCategory"), "n_products", "n_improved", "n_worsened",
+                    "median_rank_before", "median_rank_after"))
