@@ -1,11 +1,20 @@
 """Incremental per-product rating enrichment.
 
-Per-product review counts and rating sums are kept in versioned state.
-Each run folds in only the reviews that arrived since the previous run
-(``loaded_at`` at or after the recorded bound, and before ``upto`` when
-given), writes the next version into a staging folder together with its new
-bound, and publishes it with one rename. A run that dies before publishing
-leaves the previous version current; a run with no new rows writes nothing.
+Per-product review counts and rating sums are kept in a keyed table
+(:class:`KeyedTable`), so a run rewrites only the hash buckets of products
+that received new reviews. Each run folds in the reviews that arrived since
+the previous run (``loaded_at`` at or after the recorded bound, and before
+``upto`` when given):
+
+1. run number r = last recorded run + 1;
+2. per-product deltas of the new reviews are added to the stored sums and
+   merged with the rule "a row changes only if it was last changed by an
+   earlier run", every merged row carrying r;
+3. the run's bound is recorded (``runs/<r>``) only after the merge.
+
+A run that stops before step 3 is simply repeated with the same number: rows
+it already changed carry r and are left alone, the others are updated, so
+nothing is lost or counted twice. A run with no new rows changes nothing.
 """
 
 from __future__ import annotations
@@ -16,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import usable
-from shelfwise.sources.sinks import publish
+from shelfwise.sources.sinks import path_exists, write_json_document
+from shelfwise.streaming.store import KeyedTable
 
-_STATE_SCHEMA = "asin string, n_reviews long, n_ratings long, sum_rating double"
+STATE = "asin string, n_reviews long, n_ratings long, sum_rating double, run long"
 
 
 def _micros(t: datetime) -> int:
@@ -28,46 +38,47 @@ def _micros(t: datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def _earlier_run(current, incoming):
+    return current("run") < incoming("run")
+
+
 class IncrementalRatings:
     """Per-product rating sums refreshed from new reviews only."""
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.sums = KeyedTable(spark, f"{self.state_dir}/sums", ["asin"], schema=STATE)
 
-    # -- versions -------------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.state_dir)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+    # -- recorded runs ------------------------------------------------------------
+    def _runs_dir(self) -> str:
+        return f"{self.state_dir}/runs"
 
-    def current_version(self) -> int:
-        fs, root = self._fs()
-        if not fs.exists(root):
+    def last_run(self) -> int:
+        """Number of the last run whose bound was recorded (0 before any)."""
+        if not path_exists(self.spark, self._runs_dir()):
             return 0
-        versions = [int(st.getPath().getName()[1:]) for st in fs.listStatus(root)
-                    if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
-        return max(versions, default=0)
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.state_dir}/v{v:08d}"
-
-    def state(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
-            return self.spark.createDataFrame([], _STATE_SCHEMA)
-        return self.spark.read.parquet(f"{self._version_path(v)}/sums")
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self._runs_dir())
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(root)]
+        return max((int(n) for n in names if n.isdigit()), default=0)
 
     def bound(self) -> int | None:
         """Exclusive upper bound of ``loaded_at`` already consumed, in
         microseconds since 1970 (kept as an integer so no precision is lost)."""
-        v = self.current_version()
-        if v == 0:
+        r = self.last_run()
+        if r == 0:
             return None
-        return self.spark.read.schema("bound_us long").json(f"{self._version_path(v)}/bound").first()["bound_us"]
+        return self.spark.read.schema("bound_us long").json(f"{self._runs_dir()}/{r}").first()["bound_us"]
+
+    def state(self) -> DataFrame:
+        return self.sums.read()
 
     # -- runs -----------------------------------------------------------------
     def run(self, reviews: DataFrame, upto: datetime | None = None) -> int:
-        """Fold in newly arrived reviews; return the current version number."""
+        """Fold in newly arrived reviews; return the last recorded run number."""
+        done = self.last_run()
         lo = self.bound()
         arrival = F.unix_micros("loaded_at")
         up = None if upto is None else _micros(upto)
@@ -77,9 +88,6 @@ class IncrementalRatings:
         if up is not None:
             new = new.where(arrival < F.lit(up))
         new = new.select("asin", usable("overall").alias("r"), arrival.alias("arrival"))
-        delta = (new.where(F.col("asin").isNotNull()).groupBy("asin")
-                 .agg(F.count(F.lit(1)).alias("d_reviews"), F.count("r").alias("d_ratings"),
-                      F.sum("r").alias("d_sum")))
         latest = new.agg(F.max("arrival")).first()[0]
         if up is not None:
             hi = max(up, lo) if lo is not None else up
@@ -87,23 +95,27 @@ class IncrementalRatings:
             hi = latest + 1
         else:
             hi = lo
-        v = self.current_version()
         if latest is None and (hi is None or hi == lo):
-            return v
-        old = self.state()
-        merged = old.join(delta, "asin", "full").select(
+            return done
+        run = done + 1
+        delta = (new.where(F.col("asin").isNotNull()).groupBy("asin")
+                 .agg(F.count(F.lit(1)).alias("d_reviews"), F.count("r").alias("d_ratings"),
+                      F.sum("r").alias("d_sum")))
+        current = self.state()
+        merged = delta.join(current, "asin", "left").select(
             "asin",
-            (F.coalesce("n_reviews", F.lit(0)) + F.coalesce("d_reviews", F.lit(0))).cast("long").alias("n_reviews"),
-            (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("d_ratings", F.lit(0))).cast("long").alias("n_ratings"),
+            (F.coalesce("n_reviews", F.lit(0)) + F.col("d_reviews")).cast("long").alias("n_reviews"),
+            (F.coalesce("n_ratings", F.lit(0)) + F.col("d_ratings")).cast("long").alias("n_ratings"),
             F.when(F.col("sum_rating").isNull() & F.col("d_sum").isNull(), F.lit(None).cast("double"))
-             .otherwise(F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0))).alias("sum_rating"),
-        )
-        staged = f"{self.state_dir}/.staging-v{v + 1:08d}-{id(merged):x}"
-        merged.write.mode("errorifexists").parquet(f"{staged}/sums")
-        (self.spark.createDataFrame([(hi,)], "bound_us long")
-         .coalesce(1).write.mode("errorifexists").json(f"{staged}/bound"))
-        publish(self.spark, staged, self._version_path(v + 1))
-        return v + 1
+             .otherwise(F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0)))
+             .alias("sum_rating"),
+            F.lit(run).cast("long").alias("run"),
+            # Rows this run already changed (a repeated run) must stay as they are.
+            F.coalesce(F.col("run"), F.lit(0)).alias("_seen"),
+        ).where(F.col("_seen") < run).drop("_seen")
+        self.sums.upsert(merged, _earlier_run)
+        write_json_document(self.spark.createDataFrame([(hi,)], "bound_us long"), f"{self._runs_dir()}/{run}")
+        return run
 
     def enrichment(self, products: DataFrame) -> DataFrame:
         """asin, meanRating, countRating for every catalogue product."""

@@ -139,3 +139,26 @@ def test_next_change_times_across_hours(spark):
     us = lambda h, m: int(ts(h, m).timestamp()) * 1_000_000
     assert got[1] == us(1, 5) and got[2] == us(1, 59) and got[4] == us(2, 0)
     assert got[3] is None and got[9] is None
+
+
+def test_incremental_run_repeated_after_a_stop(spark, odd, oracle, tmp_path, monkeypatch):
+    from datetime import datetime, timezone
+    import shelfwise.streaming.incremental as inc
+    job = IncrementalRatings(spark, str(tmp_path / "state"))
+    reviews = tables.reviews(spark, odd)
+    assert job.run(reviews, upto=datetime(2013, 1, 1, tzinfo=timezone.utc)) == 1
+    real = inc.write_json_document
+    calls = {"n": 0}
+
+    def fail_once(df, path):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("stopped before the run was recorded")
+        return real(df, path)
+
+    monkeypatch.setattr(inc, "write_json_document", fail_once)
+    with pytest.raises(RuntimeError):
+        job.run(reviews)
+    assert job.last_run() == 1
+    assert job.run(reviews) == 2
+    assert diff(job.enrichment(tables.products(spark, odd)), oracle, reference_sql("rating_enrichment"), 7) is None
