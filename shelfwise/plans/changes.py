@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import utc_date_from_timestamp
 from shelfwise.operators import changes as CH
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 
 # Default moment of the point-in-time view: midway through the change feed.
@@ -88,6 +89,10 @@ def category_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     after = flatten_catalog(CH.upsert_catalog(base, tables.product_updates(spark, data_dir))).select(
         "asin", F.col("bestSalesCategory").alias("c"), F.col("bestSalesRank").alias("r1"))
     both = before.join(after, ["asin", "c"]).where(F.col("r0").isNotNull() & F.col("r1").isNotNull())
+    # The comparison is read by the counts and by both medians (two passes
+    # each); materialise it once instead of re-merging the feed five times.
+    checkpoint_root(spark)
+    both = both.checkpoint(eager=True)
     counts = both.groupBy("c").agg(F.count(F.lit(1)).alias("n_products"),
                                    F.count_if(F.col("r1") < F.col("r0")).alias("n_improved"),
                                    F.count_if(F.col("r1") > F.col("r0")).alias("n_worsened"))
