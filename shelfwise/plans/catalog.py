@@ -17,6 +17,7 @@ from shelfwise.operators import integrity as I
 from shelfwise.operators.profile import missing_profile
 from shelfwise.operators.stats import (approx_quantile, column_summary, exact_median, join_null_safe,
                                        moment_sums, pearson_from_sums)
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import save_result, write_table
 
@@ -317,6 +318,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("price").isNotNull() & F.col("category").isNotNull()).select("asin", "category", "price")
     med = exact_median(priced, "price", ["category"]).select("category", F.col("median").alias("category_median"))
     dev = priced.join(med, "category").withColumn("_dev", F.abs(F.col("price") - F.col("category_median")))
+    # The deviations feed both passes of the second median and the final
+    # join; materialise them once rather than recomputing the first median.
+    checkpoint_root(spark)
+    dev = dev.checkpoint(eager=True)
     mad = exact_median(dev, "_dev", ["category"]).select("category", F.col("median").alias("category_mad"))
     z = F.lit(MAD_SCALE) * (F.col("price") - F.col("category_median")) / F.col("category_mad")
     return (dev.join(mad, "category")
