@@ -204,13 +204,13 @@ def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
               .alias(f"word_{i}_synonyms") for i, p in enumerate(probes)])
         path = save_result(doc, out_dir, "task_5")
         if model is not None:
-            save_model(model, f"{out_dir}/models/word_vectors")
+            save_model(spark, model, f"{out_dir}/models/word_vectors")
         return path
 
     def encoding() -> str:
         processed = _processed(spark, data_dir)
         enc = EN.fit_category_models(processed)
-        save_model(enc, f"{out_dir}/models/category_encoding")
+        save_model(spark, enc, f"{out_dir}/models/category_encoding")
         return save_result(EN.encoding_summary(processed, enc), out_dir, "task_6")
 
     def regression() -> str:
@@ -218,7 +218,7 @@ def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
 
     def tuning() -> str:
         scores, best, models, test_rmse = tune_tree_depth(spark, data_dir, DEPTHS, seed)
-        save_model(models[best], f"{out_dir}/models/best_tree")
+        save_model(spark, models[best], f"{out_dir}/models/best_tree")
         return save_result(_tuning_frame(spark, scores, best, test_rmse), out_dir, "task_8")
 
     tasks = {"task_5": words, "task_6": encoding, "task_7": regression, "task_8": tuning}

@@ -117,6 +117,10 @@ def test_learned_tasks_save_documents(spark, sf001, tmp_path):
     doc8 = read_doc(f"{out}/task_8")
     assert doc8["best_depth"] in learned.DEPTHS
     assert os.path.isdir(f"{out}/models/category_encoding")
+    # A second run publishes new models and keeps the previous ones aside.
+    learned.run_learned_tasks(spark, sf001, out)
+    models = os.listdir(f"{out}/models")
+    assert "best_tree" in models and any(m.startswith("best_tree.__previous-") for m in models)
 
 
 def test_quality_report_from_csv_exports(spark, odd, tmp_path):
