@@ -10,6 +10,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import reviews as R
 from shelfwise.operators.profile import describe_measures
+from shelfwise.operators.stats import exact_median
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document, write_table
@@ -158,3 +159,20 @@ def run_reviews_to_parquet(spark: SparkSession, source_path: str, out_path: str,
 def review_rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews revised to another star rating: first and current rating."""
     return R.rating_revisions(tables.reviews(spark, data_dir))
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review length in words per rating: count, mean, exact median, maximum.
+
+    Words are the blank-separated runs of a review text; reviews with no text
+    (NULL, empty or only blanks) and without a usable rating are left out.
+    """
+    r = tables.reviews(spark, data_dir)
+    text = F.trim(F.col("reviewText"))
+    rows = (r.where(usable("overall").isNotNull() & text.isNotNull() & (text != ""))
+            .select("overall", F.size(F.split(text, r"\s+")).cast("long").alias("words")))
+    stats = rows.groupBy("overall").agg(F.count(F.lit(1)).alias("n_reviews"),
+                                        F.avg("words").alias("mean_words"),
+                                        F.max("words").alias("max_words"))
+    med = exact_median(rows, "words", ["overall"]).select("overall", F.col("median").alias("median_words"))
+    return stats.join(med, "overall").select("overall", "n_reviews", "mean_words", "median_words", "max_words")
