@@ -2,6 +2,7 @@
 
     python -m shelfwise list
     python -m shelfwise run <job> <data_dir> <out_path> [--format parquet|json|csv]
+    python -m shelfwise explain <job> <data_dir>
 
 Every function of ``(spark, data_dir)`` in the plan and streaming modules is
 a job. The result is written atomically to ``out_path``.
@@ -44,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("out_path")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    explain = sub.add_parser("explain", help="print a job's formatted physical plan")
+    explain.add_argument("job")
+    explain.add_argument("data_dir")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -61,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"shelfwise-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.format == "csv":
         write_csv(result, args.out_path)
     else:

@@ -179,6 +179,8 @@ def test_command_line_lists_and_runs(spark, sf001, tmp_path, capsys):
     assert {"rating_enrichment", "quality_report", "catalog_upsert", "review_stream_dedup"} <= set(jobs)
     assert main(["list"]) == 0
     assert "rating_enrichment" in capsys.readouterr().out
+    assert main(["explain", "rating_enrichment", sf001]) == 0
+    assert "ReadSchema" in capsys.readouterr().out
     out = str(tmp_path / "ratings")
     assert main(["run", "rating_enrichment", sf001, out]) == 0
     assert spark.read.parquet(out).count() == tables.products(spark, sf001).count()
