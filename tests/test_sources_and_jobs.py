@@ -206,3 +206,22 @@ def test_csv_exports_convert_and_ingest(spark, odd, tmp_path):
     write_csv(tables.product_dump(spark, odd), dump_csv)
     outs = export.run_product_dump_ingest(spark, dump_csv, str(tmp_path / "ingest"), fmt="csv")
     assert read_doc(outs["counts"])["read"] == tables.product_dump(spark, odd).count()
+
+
+def test_catalogue_csv_round_trip_keeps_nested_columns(spark, odd, tmp_path):
+    src = tables.products(spark, odd)
+    path = str(tmp_path / "products_csv")
+    write_csv(src, path)
+    back = read_csv_typed(spark, path, tables.PRODUCTS, multi_line=True)
+
+    # In a CSV export an empty or token text cell is a missing value.
+    def as_in_csv(f):
+        c = F.col(f.name)
+        if f.dataType.simpleString() == "string":
+            return F.when(~c.isin(*MISSING_TOKENS), c).alias(f.name)
+        return c
+    expected = src.select(*[as_in_csv(f) for f in src.schema.fields])
+    assert normalise([tuple(r) for r in back.collect()]) == normalise([tuple(r) for r in expected.collect()])
+    # Map entries keep their written order through the text form.
+    order = F.map_keys("related")
+    assert back.select("asin", order.alias("k")).exceptAll(src.select("asin", order.alias("k"))).count() == 0
