@@ -17,6 +17,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import encode as EN
 from shelfwise.operators import regress as RG
 from shelfwise.operators import text as TX
+from shelfwise.session import input_bytes, partitions_for, table_path
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import save_model, save_result
 
@@ -26,6 +27,18 @@ MIN_COUNT = 100
 DEPTHS = (5, 7, 9, 12)
 
 
+def training_partitions(spark: SparkSession, data_dir: str, bytes_per_partition: int = 512 << 20,
+                        maximum: int = 512) -> int:
+    """Word2Vec training partitions for a catalogue: one per ~512 MB of it.
+
+    Small catalogues train in one partition (reproducible results); large
+    ones spread training over more tasks, as MLlib averages per-partition
+    updates.
+    """
+    size = input_bytes(spark, table_path(data_dir, "products"))
+    return partitions_for(size, bytes_per_partition, 1, maximum)
+
+
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """processed_catalog rows with their title tokens."""
     return TX.with_tokens(C.processed_catalog(tables.products(spark, data_dir)))
@@ -50,19 +63,20 @@ def _empty_neighbours(spark: SparkSession) -> DataFrame:
 
 
 def title_synonyms(spark: SparkSession, data_dir: str, probes: Sequence[str] = DEFAULT_PROBES,
-                   seed: int = 42, num_partitions: int = 4) -> DataFrame:
+                   seed: int = 42, num_partitions: int | None = None) -> DataFrame:
     """Ten nearest vocabulary words to each probe (probe, rank, word, similarity)."""
-    model = fit_title_model(title_tokens(spark, data_dir), seed, num_partitions)
+    parts = num_partitions or training_partitions(spark, data_dir)
+    model = fit_title_model(title_tokens(spark, data_dir), seed, parts)
     if model is None:
         return _empty_neighbours(spark)
     return TX.nearest_words(TX.word_vectors(model), probes, 10)
 
 
 def word_vector_neighbours(spark: SparkSession, data_dir: str, n_probes: int = 20, k: int = 10,
-                           seed: int = 42, num_partitions: int = 4) -> DataFrame:
+                           seed: int = 42, num_partitions: int | None = None) -> DataFrame:
     """k nearest words for the ``n_probes`` most frequent vocabulary words."""
     tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed, num_partitions)
+    model = fit_title_model(tokens, seed, num_partitions or training_partitions(spark, data_dir))
     if model is None:
         return _empty_neighbours(spark)
     vocab = TX.vocabulary(tokens, MIN_COUNT)
@@ -70,10 +84,11 @@ def word_vector_neighbours(spark: SparkSession, data_dir: str, n_probes: int = 2
     return TX.nearest_words(TX.word_vectors(model), probes, k)
 
 
-def title_vectors(spark: SparkSession, data_dir: str, seed: int = 42, num_partitions: int = 4) -> DataFrame:
+def title_vectors(spark: SparkSession, data_dir: str, seed: int = 42,
+                  num_partitions: int | None = None) -> DataFrame:
     """Mean learned word vector of each product's title tokens (length 16)."""
     tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed, num_partitions)
+    model = fit_title_model(tokens, seed, num_partitions or training_partitions(spark, data_dir))
     if model is None:
         return tokens.select("asin", F.array_repeat(F.lit(0.0), VECTOR_SIZE).alias("titleVector"))
     return TX.title_vectors(model, tokens)
@@ -192,7 +207,7 @@ def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
 
     def words() -> str:
         tokens = title_tokens(spark, data_dir)
-        model = fit_title_model(tokens, seed)
+        model = fit_title_model(tokens, seed, training_partitions(spark, data_dir))
         vocab_size = 0 if model is None else model.getVectors().count()
         syn = _empty_neighbours(spark) if model is None else TX.nearest_words(TX.word_vectors(model), probes, 10)
         pairs = syn.groupBy("probe").agg(
