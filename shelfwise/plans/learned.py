@@ -27,7 +27,7 @@ MIN_COUNT = 100
 DEPTHS = (5, 7, 9, 12)
 
 
-def training_partitions(spark: SparkSession, data_dir: str, bytes_per_partition: int = 512 << 20,
+def _training_partitions(spark: SparkSession, data_dir: str, bytes_per_partition: int = 512 << 20,
                         maximum: int = 512) -> int:
     """Word2Vec training partitions for a catalogue: one per ~512 MB of it.
 
@@ -65,7 +65,7 @@ def _empty_neighbours(spark: SparkSession) -> DataFrame:
 def title_synonyms(spark: SparkSession, data_dir: str, probes: Sequence[str] = DEFAULT_PROBES,
                    seed: int = 42, num_partitions: int | None = None) -> DataFrame:
     """Ten nearest vocabulary words to each probe (probe, rank, word, similarity)."""
-    parts = num_partitions or training_partitions(spark, data_dir)
+    parts = num_partitions or _training_partitions(spark, data_dir)
     model = fit_title_model(title_tokens(spark, data_dir), seed, parts)
     if model is None:
         return _empty_neighbours(spark)
@@ -76,7 +76,7 @@ def word_vector_neighbours(spark: SparkSession, data_dir: str, n_probes: int = 2
                            seed: int = 42, num_partitions: int | None = None) -> DataFrame:
     """k nearest words for the ``n_probes`` most frequent vocabulary words."""
     tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed, num_partitions or training_partitions(spark, data_dir))
+    model = fit_title_model(tokens, seed, num_partitions or _training_partitions(spark, data_dir))
     if model is None:
         return _empty_neighbours(spark)
     vocab = TX.vocabulary(tokens, MIN_COUNT)
@@ -88,7 +88,7 @@ def title_vectors(spark: SparkSession, data_dir: str, seed: int = 42,
                   num_partitions: int | None = None) -> DataFrame:
     """Mean learned word vector of each product's title tokens (length 16)."""
     tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed, num_partitions or training_partitions(spark, data_dir))
+    model = fit_title_model(tokens, seed, num_partitions or _training_partitions(spark, data_dir))
     if model is None:
         return tokens.select("asin", F.array_repeat(F.lit(0.0), VECTOR_SIZE).alias("titleVector"))
     return TX.title_vectors(model, tokens)
@@ -207,7 +207,7 @@ def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
 
     def words() -> str:
         tokens = title_tokens(spark, data_dir)
-        model = fit_title_model(tokens, seed, training_partitions(spark, data_dir))
+        model = fit_title_model(tokens, seed, _training_partitions(spark, data_dir))
         vocab_size = 0 if model is None else model.getVectors().count()
         syn = _empty_neighbours(spark) if model is None else TX.nearest_words(TX.word_vectors(model), probes, 10)
         pairs = syn.groupBy("probe").agg(
