@@ -31,8 +31,6 @@ def usable(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-
-
 def nested_first(c: str | Column) -> Column:
     """First element of the first inner list; NULL when absent or ''."""
     return F.nullif(F.get(F.get(col(c), 0), 0), F.lit(""))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import col
 
-
 # Spark's quantile summaries can exceed their nominal rank error slightly
 # once partial summaries are merged; asking for this many times the accuracy
 # keeps results inside the stated bound.
@@ -21,8 +20,6 @@ def approx_quantile(c, q, accuracy: int) -> Column:
     return F.percentile_approx(c, q, accuracy * ACCURACY_MARGIN)
 
 
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL keys match each other; keys appear once."""
     keys = list(keys)
