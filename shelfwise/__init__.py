@@ -13,6 +13,10 @@ The package is organised by role:
                   runners that write tables and result documents.
 * ``streaming`` - Structured Streaming versions of the review and catalogue
                   jobs, with checkpointed state and exactly-once sinks.
+
+``python -m shelfwise list | run | explain`` lists the jobs, runs one into a
+table, or prints its physical plan. Functions named ``run_*`` in ``plans``
+write tables and result documents atomically.
 """
 
 __version__ = "0.1.0"
