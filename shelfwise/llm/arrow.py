@@ -59,3 +59,17 @@ def packed(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
 
 def _batch(rows: list[tuple], fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
+
+
+def filter_rows(df: DataFrame, keep: Callable[[list[tuple]], list[bool]], *columns: str) -> DataFrame:
+    """Keep the rows for which ``keep`` is true, judged by the named columns.
+
+    ``keep`` gets short lists of tuples of these columns; all columns of the
+    table are returned as they are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passes = [ok for part in chunks([batch.select(list(columns))]) for ok in keep(part)]
+            yield batch.filter(pa.array(passes, type=pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
