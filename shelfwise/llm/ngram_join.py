@@ -197,8 +197,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
               .agg(F.count("*").alias("n"), F.sum("size").alias("elements"), F.min("doc_id").alias("least"),
                    F.bit_xor(F.xxhash64("doc_id")).alias("who"))
               .where("n > 1").groupBy("n", "elements", "least", "who").agg(F.min("item").alias("item"))
-              .select("item", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("long").alias("blocks")))
-    places = (firsts.join(groups, "item").groupBy("doc_id")
+              .select("item", "least", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("long").alias("blocks")))
+    members = stored(firsts.join(groups, "item"), "members")
+    # Documents that meet over several elements are compared in one place: all
+    # that hang together, unless that is more than one task should hold.
+    near = components(members.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    near = stored(near.join(members.select(F.col("doc_id").alias("id"), "size").distinct(), "id"), "near")
+    small = (near.groupBy("component_id").agg(F.sum("size").alias("elements")).where(F.col("elements") <= BLOCK_ELEMENTS)
+             .select("component_id"))
+    together = (near.join(small, "component_id")
+                .select(F.col("id").alias("doc_id"), F.xxhash64("component_id").alias("item"), F.lit(1).cast("long").alias("blocks")))
+    apart = members.join(together, "doc_id", "left_anti").select("doc_id", "item", "blocks")
+    places = (together.unionByName(apart).groupBy("doc_id")
               .agg(F.collect_list("item").alias("items"), F.collect_list("blocks").alias("blocks")))
 
     def spread(parts):
