@@ -25,7 +25,7 @@ from shelfwise.llm.words import hashed_words, mix, ngram_hashes
 # n-grams come last in the order, so that a passage that many documents hold
 # does not bring all of them together. At most 1 / COMMON_SHARE times the mean
 # set size of them exist, whatever the size of the corpus.
-COMMON_SHARE = 0.01
+COMMON_SHARE = 0.002
 
 # The order among uncommon n-grams is that of their hashes, so it is random.
 # When two sets share a part s of these, none of the first n is shared with
