@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -73,3 +74,26 @@ def filter_rows(df: DataFrame, keep: Callable[[list[tuple]], list[bool]], *colum
             yield batch.filter(pa.array(passes, type=pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
+
+
+def map_arrays(df: DataFrame, arrays: Callable[[Iterator[list[tuple]]], Iterator[tuple]], schema: str,
+               rows_at_once: int = 200_000) -> DataFrame:
+    """Like ``map_rows`` for many small rows: the generator yields tuples of
+    equally long NumPy arrays, one for each column."""
+    fields = arrow_schema(schema)
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), type=f.type) for c, f in zip(zip(*held), fields)], schema=fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for columns in arrays(chunks(batches)):
+            held.append(columns)
+            size += len(columns[0])
+            if size >= rows_at_once:
+                yield batch(held)
+                held, size = [], 0
+        if held:
+            yield batch(held)
+
+    return df.mapInArrow(run, schema)

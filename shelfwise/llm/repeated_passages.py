@@ -4,7 +4,8 @@ A window of consecutive words is repeated when the same words start earlier:
 in a document with a smaller id, or further up in the same document. To find
 repeated windows without moving all of them, every window is represented by
 one short n-gram inside it, chosen by its content alone, so equal windows
-choose the same one. Only windows whose n-gram occurs twice are compared.
+choose the same one. Only windows whose n-gram occurs in two documents are
+compared with one another.
 """
 
 from __future__ import annotations
@@ -13,25 +14,24 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrow import map_rows
+from shelfwise.llm.arrow import map_arrays, map_rows
 from shelfwise.llm.storage import read, stored
 from shelfwise.llm.words import hashed_words, ngram_hashes
 
-# Words in the n-gram that represents a window. With windows of 20 words, one
-# n-gram in nine represents any.
+# Words in the n-gram that represents a window. With windows of 20 words, about
+# one n-gram in nine represents any.
 MARK_WORDS = 4
 
 
-def mark_places(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the place of the n-gram that represents it, and all n-gram hashes.
-
-    The n-gram with the smallest hash is taken, the first one of equals.
-    """
-    grams = ngram_hashes(words, MARK_WORDS)
-    span = window - MARK_WORDS + 1
-    if len(grams) < span:
-        return np.empty(0, dtype=np.int64), grams
-    return np.lib.stride_tricks.sliding_window_view(grams, span).argmin(axis=1) + np.arange(len(grams) - span + 1), grams
+def marks(words: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the smallest hash of the n-grams in it."""
+    low = ngram_hashes(words, MARK_WORDS)
+    span, width = window - MARK_WORDS + 1, 1
+    if len(low) < span:
+        return low[:0]
+    while 2 * width <= span:
+        low, width = np.minimum(low[:-width], low[width:]), 2 * width
+    return np.minimum(low[:len(low) - (span - width)], low[span - width:])
 
 
 def _texts_with_hashes(part):
@@ -41,10 +41,6 @@ def _texts_with_hashes(part):
             yield part[first + i], words[lo:hi]
 
 
-def _signed(x: np.ndarray) -> list[int]:
-    return x.view(np.int64).tolist()
-
-
 def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False) -> DataFrame:
     """Remove every word covered by a window that also starts earlier.
 
@@ -57,30 +53,26 @@ def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
 
-    def marks(parts):
+    def marked(parts):
         for part in parts:
             for (doc_id, _), words in _texts_with_hashes(part):
-                places, grams = mark_places(words, window)
-                places = np.unique(places)
-                for item, at in zip(_signed(grams[places]), places.tolist()):
-                    yield item, doc_id, at
+                items = np.unique(marks(words, window)).view(np.int64)
+                yield items, np.full(len(items), doc_id)
 
-    found = map_rows(docs, marks, "item long, doc_id long, at int")
+    found = map_arrays(docs, marked, "item long, doc_id long")
     twice = found.groupBy("item").count().where("count > 1").select("item")
-    shared = stored(found.join(twice, "item", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("at")), "marks")
+    shared = stored(found.join(twice, "item", "left_semi").groupBy("doc_id").agg(F.collect_set("item").alias("items")), "marks")
 
     def windows(parts):
         for part in parts:
-            for (doc_id, _, at), words in _texts_with_hashes(part):
-                places, _ = mark_places(words, window)
-                starts = np.flatnonzero(np.isin(places, at))
-                hashes, first = np.unique(ngram_hashes(words, window)[starts], return_index=True)
-                for item, start in zip(_signed(hashes), starts[first].tolist()):
-                    yield item, doc_id, start
-
-    # One row for each different window of a document; later ones in the same
+            for (doc_id, _, items), words in _texts_with_hashes(part):
+                shown = np.isin(marks(words, window).view(np.int64), items)
+                hashes = np.unique(ngram_hashes(words, window)[shown]).view(np.int64)
+                yield hashes, np.full(len(hashes), doc_id)
+
+    # One row for each different window of a document; repeats within a
     # document are found from its text alone.
-    compared = map_rows(docs.join(shared, "doc_id"), windows, "item long, doc_id long, start int")
+    compared = map_arrays(docs.join(shared, "doc_id"), windows, "item long, doc_id long")
     earliest = (compared.groupBy("item").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
                 .where("first_id < last_id").select("item", "first_id"))
     repeated = (compared.join(earliest, "item").where("doc_id > first_id")
