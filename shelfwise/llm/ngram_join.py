@@ -28,16 +28,16 @@ from shelfwise.llm.words import hashed_words, mix, ngram_hashes
 COMMON_SHARE = 0.002
 
 # The order among uncommon n-grams is that of their hashes, so it is random.
-# When two sets share a part s of these, none of the first n is shared with
-# probability (1 - s) ** n. Sets that are similar by 0.8 and hold at most 30 %
-# common n-grams share at least 0.6 of the others: with 32 first elements one
-# such pair in about 10 ** 12 is missed. Other sets show as many elements as a
-# miss would need, so theirs are never missed.
-RANDOM_PREFIX = 32
+# Sets that are similar by 0.8 and hold at most 30 % common n-grams share at
+# least 0.6 of the others. Fewer than 4 of the first 40 elements are then shared
+# by one such pair in about 10 ** 11, so that many are shown and asked for. Other
+# sets show as many elements as could differ, and one of them must be shared.
+RANDOM_PREFIX = 40
+RANDOM_SHARED = 4
 
 # Sets that share an element are compared in one task up to about this many
 # elements in all; larger groups are cut into blocks and compared block by block.
-BLOCK_ELEMENTS = 4_000_000
+BLOCK_ELEMENTS = 1_500_000
 
 TOP_BIT = np.uint64(1 << 63)
 
@@ -62,11 +62,12 @@ def in_order(items: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate([items[~is_common], items[is_common] | TOP_BIT])
 
 
-def prefix_length(size: int, n_common: int, percent: int) -> int:
-    """How many first elements a set must show to meet every similar set."""
+def prefix_length(size: int, n_common: int, percent: int) -> tuple[int, int]:
+    """How many first elements a set must show to meet every similar set, and
+    how many of them it shares with others if there is any."""
     exact = size - -(-size * percent // 100) + 1
     mostly_own = 10 * n_common <= 3 * size
-    return min(exact, RANDOM_PREFIX) if mostly_own else exact
+    return (RANDOM_PREFIX, RANDOM_SHARED) if mostly_own and exact > RANDOM_PREFIX else (exact, 1)
 
 
 def common_shingles(docs: DataFrame, n: int, share: float = COMMON_SHARE) -> np.ndarray:
@@ -181,17 +182,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             for (doc_id, _), items in zip(part, shingle_sets([t for _, t in part], n)):
                 ordered = in_order(items, common)
                 n_common = int((ordered >= TOP_BIT).sum())
-                prefix = ordered[:prefix_length(len(items), n_common, percent)] if len(items) else items
+                shown, shared = prefix_length(len(items), n_common, percent)
                 yield (doc_id, len(items), int(items.sum(dtype=np.uint64).astype(np.int64)),
-                       int(mix(items).sum(dtype=np.uint64).astype(np.int64)), prefix.view(np.int64))
+                       int(mix(items).sum(dtype=np.uint64).astype(np.int64)), shared, ordered[:shown].view(np.int64))
 
-    described = stored(map_rows(docs, describe, "doc_id long, size long, sum1 long, sum2 long, prefix array<long>"), "sets")
+    described = stored(map_rows(docs, describe, "doc_id long, size long, sum1 long, sum2 long, least_shared int, prefix array<long>"), "sets")
     filled = described.where("size > 0")
     same = ["size", "sum1", "sum2"]
     # Equal sets count once from here on, under their smallest document.
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
     firsts = (filled.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-              .select("doc_id", "size", F.explode("prefix").alias("item")))
+              .select("doc_id", "size", "least_shared", F.explode("prefix").alias("item")))
+    elsewhere = firsts.groupBy("item").count().where("count > 1").select("item")
+    shown = stored(firsts.join(elsewhere, "item", "left_semi"), "shown")
+    able = shown.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("least_shared").alias("least")).where("n >= least")
+    firsts = shown.join(able.select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "item")
     # Elements that bring the same documents together do so once.
     groups = (firsts.groupBy("item")
               .agg(F.count("*").alias("n"), F.sum("size").alias("elements"), F.min("doc_id").alias("least"),
