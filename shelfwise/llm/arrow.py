@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 # not pile up in a worker.
 BYTES_AT_ONCE = 8 << 20
 
+# Rows that Spark hands to a worker at once. Its default of 10,000 is meant for
+# numbers; as many texts take hundreds of megabytes on both sides.
+TEXTS_AT_ONCE = 1000
+
 TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
          "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()),
          "array<double>": pa.list_(pa.float64())}
@@ -22,6 +26,14 @@ def arrow_schema(schema: str) -> pa.Schema:
     return pa.schema([(name, TYPES[kind]) for name, kind in (column.split() for column in schema.split(", "))])
 
 
+def with_small_batches(df: DataFrame) -> DataFrame:
+    """Lower the session's rows per Arrow batch to TEXTS_AT_ONCE, if it is higher."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXTS_AT_ONCE:
+        conf.set(key, str(TEXTS_AT_ONCE))
+    return df
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[list[tuple]]], Iterator[tuple]], schema: str,
              at_once: int = 256) -> DataFrame:
     """Apply a generator to each partition's rows.
@@ -32,7 +44,7 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[list[tuple]]], Iterator[tup
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from packed(rows(chunks(batches, at_once)), schema)
 
-    return df.mapInArrow(run, schema)
+    return with_small_batches(df).mapInArrow(run, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[list[tuple]]:
@@ -73,7 +85,7 @@ def filter_rows(df: DataFrame, keep: Callable[[list[tuple]], list[bool]], *colum
             passes = [ok for part in chunks([batch.select(list(columns))]) for ok in keep(part)]
             yield batch.filter(pa.array(passes, type=pa.bool_()))
 
-    return df.mapInArrow(run, df.schema)
+    return with_small_batches(df).mapInArrow(run, df.schema)
 
 
 def map_arrays(df: DataFrame, arrays: Callable[[Iterator[list[tuple]]], Iterator[tuple]], schema: str,
@@ -96,4 +108,4 @@ def map_arrays(df: DataFrame, arrays: Callable[[Iterator[list[tuple]]], Iterator
         if held:
             yield batch(held)
 
-    return df.mapInArrow(run, schema)
+    return with_small_batches(df).mapInArrow(run, schema)

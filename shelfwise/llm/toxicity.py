@@ -46,7 +46,7 @@ def choose_voters(sample: DataFrame) -> list[str]:
         for part in parts:
             for text, label in part:
                 seen.update((sign, label) for sign in signs_of(text))
-            if len(seen) > 500_000:
+            if len(seen) > 100_000:
                 yield from ((sign, label, n) for (sign, label), n in seen.items())
                 seen.clear()
         yield from ((sign, label, n) for (sign, label), n in seen.items())

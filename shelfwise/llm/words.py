@@ -15,7 +15,7 @@ BREAKS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 # Texts are hashed in blocks of about this many bytes, so that the work
 # arrays stay small whatever the length of a text.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
