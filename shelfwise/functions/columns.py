@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A product id: exactly ten upper-case letters or digits.
-ASIN_PATTERN = "^[A-Z0-9]{10}$"
+ASIN_PATTERN = r"^[A-Z0-9]{10}\z"
 # Every non-overlapping run of ten such characters inside free text.
 ID_RUN_PATTERN = "[A-Z0-9]{10}"
 

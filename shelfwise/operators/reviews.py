@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import ASIN_PATTERN
+
 from shelfwise.functions.columns import is_valid_asin
 
 # Reason codes of quarantined review rows, in the order they are tested.
@@ -35,7 +37,7 @@ def is_valid_review(asin: str = "asin", overall: str = "overall") -> Column:
     """The same test as :func:`invalid_reason` as a plain conjunction, so the
     NULL check on ``asin`` is pushed down to the file scan."""
     a, r = F.col(asin), F.col(overall)
-    return a.isNotNull() & a.rlike("^[A-Z0-9]{10}$") & (r.isNull() | (~F.isnan(r) & r.between(1.0, 5.0)))
+    return a.isNotNull() & a.rlike(ASIN_PATTERN) & (r.isNull() | (~F.isnan(r) & r.between(1.0, 5.0)))
 
 
 def current_versions(reviews: DataFrame, keys: tuple[str, ...] = ("reviewerID", "asin"),

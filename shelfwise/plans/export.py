@@ -68,7 +68,7 @@ def run_product_dump_ingest(spark: SparkSession, source_path: str, out_dir: str,
     ``counts`` document reports rows read, written, quarantined and repeated.
     """
     if fmt == "csv":
-        multi_line = (options or {}).get("multiLine", "true").lower() == "true"
+        multi_line = (options or {}).get("multiLine", "false").lower() == "true"
         dump = read_csv_text(spark, source_path, tables.PRODUCT_DUMP, multi_line=multi_line)
     else:
         reader = spark.read.schema(tables.PRODUCT_DUMP).format(fmt)

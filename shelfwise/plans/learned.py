@@ -17,7 +17,6 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import encode as EN
 from shelfwise.operators import regress as RG
 from shelfwise.operators import text as TX
-from shelfwise.session import input_bytes, partitions_for, table_path
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import save_model, save_result
 
@@ -25,18 +24,9 @@ DEFAULT_PROBES = ("the", "and", "for")
 VECTOR_SIZE = 16
 MIN_COUNT = 100
 DEPTHS = (5, 7, 9, 12)
-
-
-def _training_partitions(spark: SparkSession, data_dir: str, bytes_per_partition: int = 512 << 20,
-                        maximum: int = 512) -> int:
-    """Word2Vec training partitions for a catalogue: one per ~512 MB of it.
-
-    Small catalogues train in one partition (reproducible results); large
-    ones spread training over more tasks, as MLlib averages per-partition
-    updates.
-    """
-    size = input_bytes(spark, table_path(data_dir, "products"))
-    return partitions_for(size, bytes_per_partition, 1, maximum)
+# MLlib averages the word vectors that each training partition learns, so this
+# number is part of the model. It does not depend on the size of the catalogue.
+TRAINING_PARTITIONS = 4
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +41,7 @@ def title_vocabulary(spark: SparkSession, data_dir: str, min_count: int = MIN_CO
     return TX.vocabulary(title_tokens(spark, data_dir), min_count)
 
 
-def fit_title_model(tokens: DataFrame, seed: int = 42, num_partitions: int = 4, min_count: int = MIN_COUNT):
+def fit_title_model(tokens: DataFrame, seed: int = 42, num_partitions: int = TRAINING_PARTITIONS, min_count: int = MIN_COUNT):
     """The fitted word-vector model, or None when no token reaches ``min_count``."""
     if TX.vocabulary(tokens, min_count).isEmpty():
         return None
@@ -63,32 +53,32 @@ def _empty_neighbours(spark: SparkSession) -> DataFrame:
 
 
 def title_synonyms(spark: SparkSession, data_dir: str, probes: Sequence[str] = DEFAULT_PROBES,
-                   seed: int = 42, num_partitions: int | None = None) -> DataFrame:
+                   seed: int = 42, num_partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Ten nearest vocabulary words to each probe (probe, rank, word, similarity)."""
-    parts = num_partitions or _training_partitions(spark, data_dir)
-    model = fit_title_model(title_tokens(spark, data_dir), seed, parts)
+    model = fit_title_model(title_tokens(spark, data_dir), seed, num_partitions)
     if model is None:
         return _empty_neighbours(spark)
     return TX.nearest_words(TX.word_vectors(model), probes, 10)
 
 
-def word_vector_neighbours(spark: SparkSession, data_dir: str, n_probes: int = 20, k: int = 10,
-                           seed: int = 42, num_partitions: int | None = None) -> DataFrame:
-    """k nearest words for the ``n_probes`` most frequent vocabulary words."""
+def word_vector_neighbours(spark: SparkSession, data_dir: str, probes: Sequence[str] | None = None, k: int = 10,
+                           seed: int = 42, num_partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """k nearest words to each probe word; by default to the 20 most frequent words."""
     tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed, num_partitions or _training_partitions(spark, data_dir))
+    model = fit_title_model(tokens, seed, num_partitions)
     if model is None:
         return _empty_neighbours(spark)
-    vocab = TX.vocabulary(tokens, MIN_COUNT)
-    probes = [r["word"] for r in vocab.orderBy(F.desc("occurrences"), F.asc("word")).limit(n_probes).collect()]
+    if probes is None:
+        vocab = TX.vocabulary(tokens, MIN_COUNT)
+        probes = [r["word"] for r in vocab.orderBy(F.desc("occurrences"), F.asc("word")).limit(20).collect()]
     return TX.nearest_words(TX.word_vectors(model), probes, k)
 
 
 def title_vectors(spark: SparkSession, data_dir: str, seed: int = 42,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Mean learned word vector of each product's title tokens (length 16)."""
     tokens = title_tokens(spark, data_dir)
-    model = fit_title_model(tokens, seed, num_partitions or _training_partitions(spark, data_dir))
+    model = fit_title_model(tokens, seed, num_partitions)
     if model is None:
         return tokens.select("asin", F.array_repeat(F.lit(0.0), VECTOR_SIZE).alias("titleVector"))
     return TX.title_vectors(model, tokens)
@@ -207,7 +197,7 @@ def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
 
     def words() -> str:
         tokens = title_tokens(spark, data_dir)
-        model = fit_title_model(tokens, seed, _training_partitions(spark, data_dir))
+        model = fit_title_model(tokens, seed, TRAINING_PARTITIONS)
         vocab_size = 0 if model is None else model.getVectors().count()
         syn = _empty_neighbours(spark) if model is None else TX.nearest_words(TX.word_vectors(model), probes, 10)
         pairs = syn.groupBy("probe").agg(
@@ -215,7 +205,7 @@ def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,
         doc = tokens.agg(F.count(F.lit(1)).alias("count_total")).select(
             "count_total", F.lit(vocab_size).cast("long").alias("size_vocabulary"),
             *[pairs.where(F.col("probe") == p)
-              .select(F.transform("l", lambda x: F.array(x["word"], x["similarity"].cast("string")))).scalar()
+              .select(F.transform("l", lambda x: F.struct(x["word"].alias("word"), x["similarity"].alias("similarity")))).scalar()
               .alias(f"word_{i}_synonyms") for i, p in enumerate(probes)])
         path = save_result(doc, out_dir, "task_5")
         if model is not None:

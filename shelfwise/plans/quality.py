@@ -167,11 +167,14 @@ def report_document(dump: DataFrame, reviews: DataFrame) -> DataFrame:
     prod = as_map(q1.where(F.col("table") == "products"), "column", "pct")
     q3 = a["q3"].select(F.struct(F.col("mean"), F.col("std"), F.col("median").alias("50%"),
                                  F.col("min"), F.col("max")).alias("v")).scalar()
+    # Most common category first; equal counts by name.
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("order"), "category", "n")))
+    counts = a["q4"].agg(F.map_from_entries(F.transform(ranked, lambda c: F.struct(c.category, c.n)))).scalar()
     return a["q6"].select(
         F.struct(rev.alias("reviews"), prod.alias("products")).alias("q1"),
         a["q2"].select("r").scalar().alias("q2"),
         q3.alias("q3"),
-        as_map(a["q4"], "category", "n").alias("q4"),
+        counts.alias("q4"),
         a["q5"].select("flag").scalar().alias("q5"),
         F.col("flag").alias("q6"),
     )

@@ -143,7 +143,7 @@ def run_reviews_to_parquet(spark: SparkSession, source_path: str, out_path: str,
     write leaves no partial partition visible.
     """
     if fmt == "csv":
-        multi_line = (options or {}).get("multiLine", "true").lower() == "true"
+        multi_line = (options or {}).get("multiLine", "false").lower() == "true"
         raw = read_csv_typed(spark, source_path, tables.REVIEWS, multi_line=multi_line)
     else:
         reader = spark.read.schema(tables.REVIEWS).format(fmt)

@@ -79,25 +79,23 @@ class IncrementalRatings:
     def run(self, reviews: DataFrame, upto: datetime | None = None) -> int:
         """Fold in newly arrived reviews; return the last recorded run number."""
         done = self.last_run()
-        lo = self.bound()
-        arrival = F.unix_micros("loaded_at")
-        up = None if upto is None else _micros(upto)
-        new = reviews
-        if lo is not None:
-            new = new.where(arrival >= F.lit(lo))
-        if up is not None:
-            new = new.where(arrival < F.lit(up))
-        new = new.select("asin", usable("overall").alias("r"), arrival.alias("arrival"))
-        latest = new.agg(F.max("arrival")).first()[0]
-        if up is not None:
-            hi = max(up, lo) if lo is not None else up
-        elif latest is not None:
-            hi = latest + 1
+        lo, run = self.bound(), done + 1
+        planned = f"{self.state_dir}/planned/{run}"
+        new = reviews if lo is None else reviews.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(lo)))
+        if path_exists(self.spark, planned):
+            # This run was stopped before. It takes the same reviews again;
+            # those that arrived since are left to the next run.
+            hi = self.spark.read.schema("bound_us long").json(planned).first()["bound_us"]
         else:
-            hi = lo
-        if latest is None and (hi is None or hi == lo):
-            return done
-        run = done + 1
+            if upto is not None:
+                new = new.where(F.col("loaded_at") < F.timestamp_micros(F.lit(_micros(upto))))
+            latest = new.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+            hi = latest + 1 if upto is None and latest is not None else lo if upto is None else max(_micros(upto), lo or 0)
+            if latest is None and (hi is None or hi == lo):
+                return done
+            write_json_document(self.spark.createDataFrame([(hi,)], "bound_us long"), planned)
+        new = (new.where(F.col("loaded_at") < F.timestamp_micros(F.lit(hi)))
+               .select("asin", usable("overall").alias("r")))
         delta = (new.where(F.col("asin").isNotNull()).groupBy("asin")
                  .agg(F.count(F.lit(1)).alias("d_reviews"), F.count("r").alias("d_ratings"),
                       F.sum("r").alias("d_sum")))

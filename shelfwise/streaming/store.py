@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.session import checkpoint_root
-from shelfwise.sources.sinks import path_exists, write_table
+from shelfwise.sources.sinks import path_exists, write_json_document, write_table
 
 BUCKET = "_bucket"
 
@@ -28,17 +28,25 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None,
                  schema: T.StructType | str | None = None):
         """``buckets`` defaults to ``spark.sql.shuffle.partitions``, the
-        session's sizing of one unit of parallel work, and must stay the
-        same for the life of a table. With ``schema`` the table reads as an
+        session's sizing of one unit of parallel work. It is recorded when
+        the table is created, and the recorded number is used from then on. With ``schema`` the table reads as an
         empty frame of that shape before any row has been written."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self._wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         if isinstance(schema, str):
             schema = T._parse_datatype_string(schema)
         self.schema = schema
 
+    @property
+    def buckets(self) -> int:
+        """The table's own bucket count, or the one it will be created with."""
+        record = f"{self.path}.buckets"
+        if path_exists(self.spark, record):
+            return self.spark.read.schema("buckets int").json(record).first()["buckets"]
+        return self._wanted
+
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
@@ -54,9 +62,12 @@ class KeyedTable:
         return self.spark.read.schema(stored).parquet(self.path).drop(BUCKET)
 
     def create(self, df: DataFrame) -> None:
+        buckets = self.buckets
+        if not path_exists(self.spark, f"{self.path}.buckets"):
+            write_json_document(self.spark.createDataFrame([(buckets,)], "buckets int"), f"{self.path}.buckets")
         # One writer task per bucket, so each bucket is one file.
         b = self._bucketed(df)
-        write_table(b.repartition(self.buckets, BUCKET), self.path, partition_by=[BUCKET])
+        write_table(b.repartition(buckets, BUCKET), self.path, partition_by=[BUCKET])
 
     def upsert(self, batch: DataFrame,
                incoming_wins: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None

@@ -162,3 +162,42 @@ def test_incremental_run_repeated_after_a_stop(spark, odd, oracle, tmp_path, mon
     assert job.last_run() == 1
     assert job.run(reviews) == 2
     assert diff(job.enrichment(tables.products(spark, odd)), oracle, reference_sql("rating_enrichment"), 7) is None
+
+
+def test_keyed_table_keeps_its_bucket_count(spark, tmp_path):
+    from shelfwise.streaming.store import KeyedTable
+    path, old = str(tmp_path / "keyed"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        KeyedTable(spark, path, ["k"]).upsert(spark.range(100).selectExpr("id AS k", "0 AS v"))
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        table = KeyedTable(spark, path, ["k"])
+        table.upsert(spark.range(3).selectExpr("id AS k", "1 AS v"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, int(k < 3)) for k in range(100)]
+
+
+def test_ratings_that_arrive_between_a_stopped_run_and_its_repeat(spark, tmp_path, monkeypatch):
+    from shelfwise.streaming import incremental
+    schema = "asin string, overall double, loaded_at timestamp"
+
+    def reviews(days):
+        return spark.createDataFrame([("P1", 4.0, f"2014-01-0{d}") for d in days], "asin string, overall double, day string") \
+            .selectExpr("asin", "overall", "CAST(day AS TIMESTAMP) AS loaded_at").to(spark.createDataFrame([], schema).schema)
+
+    ratings = incremental.IncrementalRatings(spark, str(tmp_path / "state"))
+    write = incremental.write_json_document
+
+    def stop_before_recording(df, path):
+        if "/runs/" in path:
+            raise RuntimeError("stopped")
+        write(df, path)
+
+    monkeypatch.setattr(incremental, "write_json_document", stop_before_recording)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ratings.run(reviews([1, 2]))
+    monkeypatch.setattr(incremental, "write_json_document", write)
+    ratings.run(reviews([1, 2, 3]))
+    ratings.run(reviews([1, 2, 3]))
+    assert ratings.state().first()["n_reviews"] == 3
