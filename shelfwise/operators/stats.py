@@ -61,6 +61,19 @@ def column_summary(df: DataFrame, count_col: str, measures: Sequence[str],
     return df.agg(*aggs)
 
 
+def centred(df: DataFrame, value: str, weight: str, groups: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``value`` as its distance from the weighted mean of its group.
+
+    A correlation does not change by it, but the squares of large values that
+    lie close together would lose the digits in which they differ.
+    """
+    mean = F.try_divide(F.sum(F.col(weight) * F.col(value)), F.sum(weight)).alias("_mean")
+    if groups:
+        with_mean = join_null_safe(df, df.groupBy(*groups).agg(mean), groups)
+        return with_mean.withColumn(value, F.col(value) - F.col("_mean")).drop("_mean")
+    return df.withColumn(value, F.col(value) - df.agg(mean).scalar())
+
+
 def moment_sums(x: Column, y: Column, weight: Column | None = None,
                 y_sum: Column | None = None, y_sumsq: Column | None = None,
                 y_min: Column | None = None, y_max: Column | None = None) -> list[Column]:
@@ -68,7 +81,8 @@ def moment_sums(x: Column, y: Column, weight: Column | None = None,
 
     Rows may stand for several pairs sharing one ``x``: ``weight`` pairs whose
     ``y`` values sum to ``y_sum`` with squares ``y_sumsq``. This lets a
-    skewed side be pre-aggregated per key before it is joined.
+    skewed side be pre-aggregated per key before it is joined. Values far from
+    zero should be :func:`centred` first.
     """
     w = weight if weight is not None else F.lit(1)
     sy = y_sum if y_sum is not None else y
@@ -111,16 +125,15 @@ def exact_median(df: DataFrame, value: str | Column, groups: Sequence[str],
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values when the count is even.
 
-    No group is ever gathered into one task. A first aggregation finds, per
-    group, the count and an approximate bracket around the middle rank
-    (``percentile_approx`` keeps its rank error near n/accuracy, so a
-    bracket five such errors wide on each side holds both middle ranks). A
-    second pass counts the values below the bracket and histograms the
-    values inside it - at most about 10n/accuracy distinct values - and the
-    middle values are read off the sorted histogram. Groups smaller than
-    ``accuracy`` use their whole range as the bracket. NULL and NaN values
-    are ignored. Returns ``groups + [n, median]`` for every group with at
-    least one value.
+    No group is ever gathered into one task. Rows are first counted per
+    value. Another aggregation finds, per group, the number of rows and an
+    approximate bracket around the middle rank (``percentile_approx`` keeps
+    its rank error near n/accuracy, so a bracket five such errors wide on each
+    side holds both middle ranks; for groups smaller than ``accuracy`` the
+    bracket is their whole range). The middle values are read off the counts
+    inside the bracket. Should a bracket miss them, the query fails rather
+    than return a wrong value. NULL and NaN values are ignored. Returns
+    ``groups + [n, median]`` for every group with at least one value.
     """
     return _median_frame(df, value, list(groups), accuracy)
 
@@ -144,21 +157,24 @@ def _median_frame(df: DataFrame, value: str | Column, g: list[str], accuracy: in
              F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
              F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"))
 
+    return median_within(data.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")), bounds, g)
+
+
+def median_within(counts: DataFrame, bounds: DataFrame, g: list[str]) -> DataFrame:
+    """Medians from row counts ``_c`` per group and value ``_v``, given each
+    group's row count ``_n`` and a bracket ``_lo`` to ``_hi`` of its middle."""
     if g:
-        joined = join_null_safe(data, bounds, g)
+        joined = join_null_safe(counts, bounds, g)
     else:
         # One bound row for the whole frame: inline it as a scalar subquery.
         one = bounds.select(F.struct("_n", "_lo", "_hi").alias("s")).scalar()
-        joined = data.select("_v", one["_n"].alias("_n"), one["_lo"].alias("_lo"),
-                             one["_hi"].alias("_hi"))
-    inside = F.col("_v") >= F.col("_lo")
-    binned = (joined.where(F.col("_v") <= F.col("_hi"))
-              .select(*g, "_n", inside.alias("_in"), F.when(inside, F.col("_v")).alias("_b"))
-              .groupBy(*g, "_n", "_in", "_b").agg(F.count(F.lit(1)).alias("_c")))
-    per_group = binned.groupBy(*g, "_n").agg(
-        F.coalesce(F.sum(F.when(~F.col("_in"), F.col("_c"))), F.lit(0)).alias("_below"),
-        F.array_sort(F.collect_list(F.when(F.col("_in"), F.struct(F.col("_b").alias("v"),
-                                                                  F.col("_c").alias("c"))))).alias("_hist"),
+        joined = counts.select("_v", "_c", one["_n"].alias("_n"), one["_lo"].alias("_lo"),
+                               one["_hi"].alias("_hi"))
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    per_group = joined.groupBy(*g, "_n").agg(
+        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.struct(F.col("_v").alias("v"),
+                                                            F.col("_c").alias("c"))))).alias("_hist"),
     )
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
@@ -175,6 +191,7 @@ def _median_frame(df: DataFrame, value: str | Column, g: list[str], accuracy: in
         )
 
     picked = F.aggregate("_hist", init, step)
+    held = (F.col("_below") < k1) & picked["b"].isNotNull()
+    missed = F.raise_error(F.lit("The bracket misses the median; ask for a higher accuracy")).cast("double")
     return per_group.select(*g, F.col("_n").alias("n"),
-                            ((picked["a"] + picked["b"]) / 2).alias("median"))
-
+                            F.when(held, (picked["a"] + picked["b"]) / 2).otherwise(missed).alias("median"))

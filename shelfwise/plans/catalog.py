@@ -15,7 +15,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import integrity as I
 from shelfwise.operators.profile import missing_profile
-from shelfwise.operators.stats import (approx_quantile, column_summary, exact_median, join_null_safe,
+from shelfwise.operators.stats import (approx_quantile, centred, column_summary, exact_median, join_null_safe,
                                        moment_sums, pearson_from_sums)
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
@@ -291,7 +291,7 @@ def price_rating_corr_by_category(spark: SparkSession, data_dir: str) -> DataFra
     cats = C.with_category(tables.products(spark, data_dir)).where(F.col("price").isNotNull()) \
         .select("asin", "category", "price")
     stats = E.review_stats_by_product(tables.reviews(spark, data_dir))
-    j = cats.join(stats, "asin")
+    j = centred(cats.join(stats, "asin"), "price", "n_ratings", ["category"])
     sums = j.groupBy("category").agg(*moment_sums(
         F.col("price"), F.col("mean_rating"), weight=F.col("n_ratings"), y_sum=F.col("sum_rating"),
         y_sumsq=F.col("sumsq_rating"), y_min=F.col("min_rating"), y_max=F.col("max_rating")))

@@ -17,7 +17,7 @@ from shelfwise.functions.columns import extract_ids, nested_first, round_half_ev
 from shelfwise.operators.enrich import review_stats_by_product
 from shelfwise.operators.integrity import orphan_summary, reconcile_keys
 from shelfwise.operators.profile import missing_profile as profile_columns
-from shelfwise.operators.stats import median_scalar, moment_sums, pearson_from_sums
+from shelfwise.operators.stats import centred, median_scalar, moment_sums, pearson_from_sums
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import write_json_document
 from shelfwise.sources.text_files import read_csv_text, read_csv_typed
@@ -43,7 +43,7 @@ def price_rating_corr_of(dump: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     stats = review_stats_by_product(reviews)
     priced = dump.select("asin", L.parse_price("price").alias("price")).where(F.col("price").isNotNull())
-    pairs = priced.join(stats, "asin")
+    pairs = centred(priced.join(stats, "asin"), "price", "n_ratings")
     sums = pairs.agg(*moment_sums(F.col("price"), F.col("mean_rating"), weight=F.col("n_ratings"),
                                   y_sum=F.col("sum_rating"), y_sumsq=F.col("sumsq_rating"),
                                   y_min=F.col("min_rating"), y_max=F.col("max_rating")))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfwise.operators.stats import exact_median, median_scalar, moment_sums, pearson_from_sums
+from shelfwise.operators.stats import centred, exact_median, median_scalar, median_within, moment_sums, pearson_from_sums
 from pyspark.sql import functions as F
 
 
@@ -72,3 +72,21 @@ def test_pre_aggregated_pairs_equal_expanded_pairs(spark):
                              y_min=F.col("lo"), y_max=F.col("hi"))).select(pearson_from_sums()).first()[0]
     xs, ys = zip(*pairs)
     assert r == pytest.approx(np.corrcoef(xs, ys)[0, 1], rel=1e-9)
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_correlation_keeps_digits_of_prices_close_together(spark, groups):
+    rng = np.random.default_rng(5)
+    x = 10_000 + rng.integers(-1, 2, 5000) / 100
+    y = rng.integers(1, 6, 5000).astype(float)
+    df = spark.createDataFrame([("a", float(a), float(b), 1) for a, b in zip(x, y)], "g string, x double, y double, w int")
+    near = centred(df, "x", "w", groups).groupBy(*groups).agg(*moment_sums(F.col("x"), F.col("y")))
+    assert near.select(pearson_from_sums()).first()[0] == pytest.approx(np.corrcoef(x - 10_000, y)[0, 1], rel=1e-9)
+
+
+@pytest.mark.parametrize("low, high", [(0.0, 1.0), (4.0, 9.0)])
+def test_a_bracket_that_misses_the_median_fails(spark, low, high):
+    counts = spark.createDataFrame([("a", float(v), 1) for v in range(5)], "g string, _v double, _c long")
+    bounds = spark.createDataFrame([("a", 5, low, high)], "g string, _n long, _lo double, _hi double")
+    with pytest.raises(Exception, match="misses the median"):
+        median_within(counts, bounds, ["g"]).collect()
