@@ -28,8 +28,10 @@ MISSING_TOKENS = (
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Building blocks of the literal grammar (possessive quantifiers keep the
-# match linear on long cells).
-_STR = r"""u?(?:'(?:[^'\\\n]|\\.)*+'|"(?:[^"\\\n]|\\.)*+")"""
+# match linear on long cells). Escapes that are read are
+# those JSON shares, and \xNN; a cell with others fails.
+_ESCAPE = r"""\\(?:[\\'"nrtbf]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4})"""
+_STR = rf"""u?(?:'(?:[^'\\\n]|{_ESCAPE})*+'|"(?:[^"\\\n]|{_ESCAPE})*+")"""
 _WS = r"\s*+"
 _INT = r"-?\d++"
 _STR_LIST = rf"\[{_WS}(?:{_STR}(?:{_WS},{_WS}{_STR})*+{_WS})?\]"
@@ -84,11 +86,16 @@ def _strip_u_prefixes(c: Column) -> Column:
     return F.regexp_replace(c, _QUOTED, "$1")
 
 
+def _hex_as_unicode(c: Column) -> Column:
+    r"""``\xNN`` as ``\u00NN``, which JSON knows; an escaped backslash before x stays."""
+    return F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+
+
 def parse_literal(c: str | Column, shape: str) -> Column:
     """Parse a present nested cell of the given shape; NULL when it fails."""
     pattern, dtype = SHAPES[shape]
     c = present(c)
-    parsed = F.from_json(_strip_u_prefixes(c), dtype, _JSON_OPTIONS)
+    parsed = F.from_json(_hex_as_unicode(_strip_u_prefixes(c)), dtype, _JSON_OPTIONS)
     return F.when(c.rlike(pattern), parsed)
 
 

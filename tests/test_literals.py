@@ -74,3 +74,12 @@ def test_prices(spark):
     assert got == [34.94, 12.0, None, None, None, None, None, 0.5, 7.0, None]
     fails = [r[0] for r in df.select(L.price_fails("cell")).collect()]
     assert fails == [False, False, True, True, False, False, True, False, False, False]
+
+
+@pytest.mark.parametrize("cell, name", [
+    (r"[['Caf\xe9']]", "Café"), (r"[['a\\xe9']]", r"a\xe9"), (r"[['\\\xe9\xe8']]", "\\éè"), (r"[['\u00e9']]", "é"),
+    (r"[['\351']]", None), (r"[['\U0001F600']]", None), (r"[['\a']]", None)])
+def test_escapes_are_read_or_fail(spark, cell, name):
+    row = spark.createDataFrame([(cell,)], "c string").select(L.parse_literal("c", "categories").alias("v"),
+                                                              L.literal_fails("c", "categories").alias("fails")).first()
+    assert (row["v"], row["fails"]) == ((None, True) if name is None else ([[name]], False))
