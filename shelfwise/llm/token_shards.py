@@ -11,6 +11,7 @@ for lookups; the list of ids beside it only serves reading a whole shard.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -32,36 +33,88 @@ SHARD = ("first_doc long, last_doc long, n_tokens long, payload binary, doc_ids
 # Encodings of words met before are kept, up to this many of them.
 CACHED_WORDS = 400_000
 _CACHED_LENGTH = 40
-_tokenizers: dict[int, tuple] = {}
+# New words of letters alone are encoded this many at a time.
+_WORDS_AT_ONCE = 200
+_SIGNS = string.punctuation.encode()
 
 
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts word by word with a tokenizer that drops white space.
 
-    key = hash(definition)
-    if key not in _tokenizers:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        _tokenizers[key] = tokenizer, {}
-    return _tokenizers[key]
+    Such a tokenizer never joins signs across white space, so a text's ids are
+    those of its words in order, and each new word is encoded once.
+    """
 
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.ignores_case = self._encode(["A"])[0].ids == self._encode(["a"])[0].ids
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _words(self, text: str | None) -> list[bytes]:
+        data = (text or "").encode()
+        # With a combining accent (U+0300 to U+037F, first byte CC or CD), a small
+        # letter may form one character where the capital does not.
+        if self.ignores_case and b"\xcc" not in data and b"\xcd" not in data:
+            data = data.lower()
+        return data.split()
+
+    def _encode_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids. Words of letters alone share a call: each
+        gives one id that ends a word, which tells them apart."""
+        letters, others = [], []
+        for word in words:
+            text = word.decode()
+            (letters if text.isalpha() else others).append(text)
+        runs = [letters[i:i + _WORDS_AT_ONCE] for i in range(0, len(letters), _WORDS_AT_ONCE)]
+        for run, encoding in zip(runs, self._encode([" ".join(run) for run in runs])):
+            ids = np.asarray(encoding.ids, dtype="<u2")
+            ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
+            if len(ends) != len(run):  # a letter that the tokenizer takes for a sign
+                others += run
+                continue
+            data = ids.tobytes()
+            yield from ((word.encode(), data[a:b]) for word, a, b in zip(run, [0, *ends], ends))
+        for word, encoding in zip(others, self._encode(others)):
+            yield word.encode(), np.asarray(encoding.ids, dtype="<u2").tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 16-bit integers."""
+        split = [self._words(text) for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {b"": b""}
+        known = self.known
+        new = set().union(*split).difference(known)
+        # The tokenizer always cuts between a letter and a sign after it.
+        stems = {word: stem for word in new if (stem := word.rstrip(_SIGNS)) != word and stem[-1:].isalpha()}
+        parts = new.difference(stems).union(stems.values(), (word[len(stem):] for word, stem in stems.items()))
+        known.update(self._encode_words(parts.difference(known)))
+        known.update([(word, known[stem] + known[word[len(stem):]]) for word, stem in stems.items()])
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in [w for w in new | parts if len(w) > _CACHED_LENGTH]:
+            del known[word]
+        return encoded
+
+
+_encoders: dict[int, WordEncoder] = {}
 
-def encode_texts(texts: list[str | None], definition: str) -> list[bytes]:
-    """Ids of each text as little-endian unsigned 16-bit integers.
 
-    The tokenizer drops white space and never joins signs across it, so a
-    text's ids are those of its words in order; each new word is encoded once.
-    """
-    tokenizer, known = _tokenizer(definition)
-    split = [[w.decode() for w in (t or "").encode().split()] for t in texts]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = list({w for words in split for w in words}.difference(known))
-    found = {w: np.asarray(e.ids, dtype="<u2").tobytes()
-             for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-    known.update((w, ids) for w, ids in found.items() if len(w) <= _CACHED_LENGTH)
-    return [b"".join([known[w] if w in known else found[w] for w in words]) for words in split]
+def encode_texts(texts: list[str | None], definition: str) -> list[bytes]:
+    """Ids of each text as little-endian unsigned 16-bit integers, by a
+    tokenizer built once per worker process."""
+    key = hash(definition)
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(definition)
+    return _encoders[key].encode(texts)
 
 
 def _keys(doc_ids: np.ndarray, copies: np.ndarray) -> np.ndarray:

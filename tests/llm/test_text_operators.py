@@ -103,6 +103,21 @@ def test_token_shards(spark, docs, texts, tmp_path):
     assert set(some) == {3, 100} and some[100] == ([1],)
 
 
+def test_words_are_encoded_as_whole_texts_are():
+    """Made-up texts of letters, signs, accents and white space in any order."""
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        definition = f.read()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(11)
+    parts = ["a", "B", "H\u0331", "J\u030c", "\u0130", "e\u0301", "\u00c9", ",", ".", "'s", "'S", "'", "9", "\u00b2", "\u212a", "\u4e2d",
+             "\u0939\u093f", "\u00a0", "\u0085", " ", " ", "\n", "\x1c", "\x00", "<|endoftext|>", "</w>", "\u0338", "=", "\u03a3", "x" * 50]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)] + [None, ""]
+    for text, ids in zip(texts, token_shards.encode_texts(texts, definition)):
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_benchmark_overlaps(spark):
     rng = random.Random(5)
     item = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(25))
