@@ -1,23 +1,24 @@
 """A keyed Parquet table that micro-batches upsert into.
 
-Rows are spread over hash buckets of the key (a partition column). An
-upsert reads only the buckets its rows fall in, merges them with one full
-outer join, cuts the lineage with a reliable checkpoint (the files are about
-to be replaced) and rewrites just those buckets with dynamic partition
-overwrite. Replacing a key's row with the same row is a no-op, so replaying
-a micro-batch after a failure leaves the table unchanged.
+Rows are spread over hash buckets of the key. An upsert reads only the
+buckets its rows fall in, merges them with one full outer join and writes
+them to a new folder beside the old ones. A small document then names the
+folder that holds each bucket; publishing it is one rename, so a write that
+stops halfway leaves the table as it was. Replacing a key's row with the same
+row is a no-op, so replaying a micro-batch leaves the table unchanged.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.session import checkpoint_root
-from shelfwise.sources.sinks import path_exists, write_json_document, write_table
+from shelfwise.sources.sinks import child_names, path_exists, remove_folder, write_json_document
 
 BUCKET = "_bucket"
 
@@ -38,6 +39,8 @@ class KeyedTable:
         if isinstance(schema, str):
             schema = T._parse_datatype_string(schema)
         self.schema = schema
+        self._written: set[str] = set()  # folders this object made
+        self._replaced: list[str] = []  # those of them that the last write replaced
 
     @property
     def buckets(self) -> int:
@@ -50,24 +53,52 @@ class KeyedTable:
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
+    def _version(self) -> int:
+        """Number of the newest version; -1 before anything was written."""
+        return max((int(n) for n in child_names(self.spark, f"{self.path}/versions") if n.isdigit()), default=-1)
+
+    def _folders(self) -> dict[int, str]:
+        """The folder of each bucket that holds rows."""
+        version = self._version()
+        if version < 0:
+            return {}
+        listed = self.spark.read.schema("bucket long, folder string").json(f"{self.path}/versions/{version}")
+        return {r["bucket"]: f"{self.path}/{r['folder']}" for r in listed.collect()}
+
+    def _rows(self, folders: Sequence[str], schema: T.StructType | None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _write(self, rows: DataFrame, n_buckets: int, before: dict[int, str]) -> None:
+        """Write whole buckets to a new folder, then make them the current ones."""
+        name = f"data/{uuid.uuid4().hex}"
+        # One writer task per bucket, so each bucket is one file.
+        rows.repartition(n_buckets, BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
+        new = {int(n.partition("=")[2]): f"{self.path}/{name}/{n}"
+               for n in child_names(self.spark, f"{self.path}/{name}") if n.startswith(f"{BUCKET}=")}
+        listed = [(b, folder.removeprefix(f"{self.path}/")) for b, folder in (before | new).items()]
+        version = self._version()
+        last, current = (f"{self.path}/versions/{n}" for n in (version, version + 1))
+        write_json_document(self.spark.createDataFrame(listed, "bucket long, folder string"), current)
+        # Readers of the version before this one may still be at work, so its
+        # folders go with the next write. Those of other runs are left alone.
+        for folder in self._replaced:
+            remove_folder(self.spark, folder)
+        self._replaced = [f for f in [last, *(before.get(b) for b in new)] if f in self._written]
+        self._written = (self._written | {current, *new.values()}).difference(self._replaced)
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self._version() >= 0
 
     def read(self) -> DataFrame:
-        if self.schema is None:
-            return self.spark.read.parquet(self.path).drop(BUCKET)
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.LongType())])
-        return self.spark.read.schema(stored).parquet(self.path).drop(BUCKET)
+        return self._rows(list(self._folders().values()), self.schema)
 
     def create(self, df: DataFrame) -> None:
         buckets = self.buckets
         if not path_exists(self.spark, f"{self.path}.buckets"):
             write_json_document(self.spark.createDataFrame([(buckets,)], "buckets int"), f"{self.path}.buckets")
-        # One writer task per bucket, so each bucket is one file.
-        b = self._bucketed(df)
-        write_table(b.repartition(buckets, BUCKET), self.path, partition_by=[BUCKET])
+        self._write(self._bucketed(df), buckets, {})
 
     def upsert(self, batch: DataFrame,
                incoming_wins: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None
@@ -79,14 +110,21 @@ class KeyedTable:
         ``incoming(name)`` give the two rows' columns. By default it always
         does. Keys compare NULL-safely.
         """
-        b = self._bucketed(batch)
         if not self.exists():
             self.create(batch)
             return
+        b = self._bucketed(batch).persist()  # read for its buckets, then for its rows
+        try:
+            self._merge(b, batch.schema, incoming_wins)
+        finally:
+            b.unpersist()
+
+    def _merge(self, b: DataFrame, schema: T.StructType, incoming_wins: Callable | None) -> None:
         touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        cur = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        folders = self._folders()
+        cur = self._rows([folders[n] for n in touched if n in folders], schema).withColumn("_stored", F.lit(True))
         cols = [c for c in b.columns if c not in self.keys and c != BUCKET]
         inc = b.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys], F.col(BUCKET).alias("_in_bucket"),
                        *[F.col(c).alias(f"_in_{c}") for c in cols])
@@ -96,7 +134,7 @@ class KeyedTable:
             cond = c if cond is None else cond & c
         j = cur.join(inc, cond, "full")
         has_in = F.col("_in_bucket").isNotNull()
-        has_cur = F.col(BUCKET).isNotNull()
+        has_cur = F.col("_stored").isNotNull()
         take = has_in
         if incoming_wins is not None:
             rule = incoming_wins(lambda c: F.col(c), lambda c: F.col(f"_in_{c}"))
@@ -104,9 +142,5 @@ class KeyedTable:
         merged = j.select(
             *[F.when(has_in, F.col(f"_in_{k}")).otherwise(F.col(k)).alias(k) for k in self.keys],
             *[F.when(take, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
-            F.coalesce(F.col("_in_bucket"), F.col(BUCKET)).alias(BUCKET),
         )
-        checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True).repartition(len(touched), BUCKET)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._write(self._bucketed(merged), len(touched), folders)

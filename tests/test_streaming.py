@@ -178,6 +178,25 @@ def test_keyed_table_keeps_its_bucket_count(spark, tmp_path):
     assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, int(k < 3)) for k in range(100)]
 
 
+def test_keyed_table_survives_a_write_that_stops_halfway(spark, tmp_path, monkeypatch):
+    from shelfwise.streaming import store
+    table = store.KeyedTable(spark, str(tmp_path / "keyed"), ["k"], buckets=3)
+    table.upsert(spark.range(50).selectExpr("id AS k", "0 AS v"))
+    change = spark.range(40, 60).selectExpr("id AS k", "1 AS v")
+
+    def stop(df, path):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write_json_document", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.upsert(change)
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, 0) for k in range(50)]
+    for _ in range(3):
+        table.upsert(change)
+        assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, int(k >= 40)) for k in range(60)]
+
+
 def test_ratings_that_arrive_between_a_stopped_run_and_its_repeat(spark, tmp_path, monkeypatch):
     from shelfwise.streaming import incremental
     schema = "asin string, overall double, loaded_at timestamp"
