@@ -141,6 +141,23 @@ def test_near_vectors_against_all_pairs(spark):
     assert all(found[i] == (0, i, True) for i in range(900, 904))
 
 
+def all_pairs(x):
+    u = x / np.linalg.norm(x, axis=1)[:, None]
+    return ((u @ u.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
+@pytest.mark.parametrize("together", [embedding_forest.TOGETHER, 1000])
+def test_links_within_a_dense_group(spark, together):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((9000, 64))
+    x[:5000] = x[0] + 0.2 * rng.standard_normal((5000, 64))  # different vectors, most of them near one another
+    x[5000:5300] = x[6000:6300] + 0.2 * rng.standard_normal((300, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = by_id(embedding_forest.near_vectors(rows, together=together))
+    assert [found[i][0] for i in range(len(x))] == all_pairs(x)
+    assert {found[i][1] for i in range(5000)} == {0}
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     talk = [("user", "Hi"), ("assistant", "Hello <|end|>"), ("user", "Why?"), ("assistant", "So.")]
