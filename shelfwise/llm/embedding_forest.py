@@ -192,9 +192,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, together: int = TO
     directly), ``component_id`` (smallest id that links reach) and ``kept``
     (true for that smallest one). Vectors that are null, zero or hold null or
     non-finite numbers link with nothing. Equal vectors count once in the
-    search. Up to ``together`` vectors, all pairs are compared. Vectors of a
-    length other than the most common one are compared with equal ones alone.
-    Rows without a ``vec_id`` are left out.
+    search, and vectors of each length have a search of their own. Up to
+    ``together`` vectors of a length, all pairs are compared. Rows without a
+    ``vec_id`` are left out.
     """
     def describe(parts):
         for part in parts:
@@ -208,7 +208,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, together: int = TO
     distinct = (rows.select("vec_id", "dims", "vector").join(classes.select(F.col("class_id").alias("vec_id"), "copies"), "vec_id")
                 .dropDuplicates(["vec_id"]))
     places = {}
-    for dims, total in distinct.groupBy("dims").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "dims").limit(1).collect():
+    for dims, total in distinct.groupBy("dims").agg(F.count("*").alias("n")).collect():
         sample = []
         if total > together:
             some = distinct.where(F.col("dims") == dims).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)

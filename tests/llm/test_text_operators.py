@@ -158,6 +158,18 @@ def test_links_within_a_dense_group(spark, together):
     assert {found[i][1] for i in range(5000)} == {0}
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(6)
+    parts = {0: rng.standard_normal((60, 16)), 100: rng.standard_normal((40, 24)), 200: rng.standard_normal((3, 5))}
+    for x in parts.values():
+        x[1:3] = x[0] + 0.05 * rng.standard_normal((2, x.shape[1]))
+    rows = [(at + i, v.tolist()) for at, x in parts.items() for i, v in enumerate(x)]
+    found = by_id(embedding_forest.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
+    for at, x in parts.items():
+        assert [found[at + i][0] for i in range(len(x))] == all_pairs(x)
+        assert found[at + 2] == (2, at, False)
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     talk = [("user", "Hi"), ("assistant", "Hello <|end|>"), ("user", "Why?"), ("assistant", "So.")]
