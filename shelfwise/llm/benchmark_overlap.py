@@ -20,7 +20,7 @@ from shelfwise.llm.arrow import map_rows
 from shelfwise.llm.storage import read, stored
 
 Q = 8  # bytes of a q-gram, read as one 64-bit integer
-PASSAGE = 200  # longer items are searched in overlapping passages of so many bytes
+PASSAGE = 200  # of longer items, any stretch of so many bytes is searched
 SHORTEST = 24  # shorter items are no evidence: any text may hold them
 BYTES_PER_EDIT = 16  # one edit is allowed for so many bytes of a passage
 BAND = 16  # step between bands; each is twice as wide
@@ -61,22 +61,24 @@ def edits(passage: bytes, text: bytes) -> int:
 
 
 class Passages:
-    """The passages of benchmark items with an index of their q-grams."""
+    """Benchmark items with an index of their q-grams.
+
+    A passage is a whole item, or any stretch of PASSAGE bytes of a longer one.
+    """
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.items, self.texts = [], []
-        for item_id, text in items:
-            starts = [*range(0, max(len(text) - PASSAGE, 0), PASSAGE // 2), max(len(text) - PASSAGE, 0)]
-            self.items += [item_id] * len(starts)
-            self.texts += [text[s:s + PASSAGE] for s in starts]
+        self.items, self.texts = [i for i, _ in items], [t for _, t in items]
         sizes = np.array([len(t) for t in self.texts])
-        self.allowed = sizes // BYTES_PER_EDIT
-        self.needed = np.maximum(sizes - Q + 1 - Q * self.allowed, 1)
+        self.longest = int(sizes.max())
+        self.length = np.minimum(sizes, PASSAGE)
+        self.last_start = sizes - self.length
+        self.allowed = self.length // BYTES_PER_EDIT
+        self.needed = np.maximum(self.length - Q + 1 - Q * self.allowed, 1)
         found = np.concatenate([grams(t) for t in self.texts])
         order = np.argsort(found, kind="stable")
         self.values, self.first = np.unique(found[order], return_index=True)
         self.first = np.append(self.first, len(found))
-        self.passage = np.repeat(np.arange(len(sizes)), sizes - Q + 1)[order]
+        self.item = np.repeat(np.arange(len(sizes)), sizes - Q + 1)[order]
         self.place = np.concatenate([np.arange(s - Q + 1) for s in sizes])[order]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[cells(self.values)] = True
@@ -92,19 +94,49 @@ class Passages:
             return {}
         counts = self.first[known + 1] - self.first[known]
         entry = np.repeat(self.first[known] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        passage = self.passage[entry]
-        band = (np.repeat(at, counts) - self.place[entry] + PASSAGE) // BAND
-        width = (len(text) + 2 * PASSAGE) // BAND + 2
-        keys, shared = np.unique(np.concatenate([passage * width + band, passage * width + band + 1]), return_counts=True)
-        close = shared >= self.needed[keys // width]
+        item, place = self.item[entry], self.place[entry]
+        band = (np.repeat(at, counts) - place + self.longest) // BAND
+        width = (len(text) + self.longest) // BAND + 2
+        # Places in order within each band; those of different bands are more than a passage apart.
+        step = self.longest + PASSAGE
+        shared = np.sort(np.concatenate([(item * width + band + i) * step + place for i in (0, 1)]))
+        number = shared // step // width
+        end = np.arange(len(shared)) + self.needed[number] - 1
+        begin = np.flatnonzero(end < len(shared))
+        begin = begin[shared[end[begin]] - shared[begin] <= self.length[number[begin]] - Q]
+        # Passages that start from low to high hold all q-grams from begin to end.
+        number, low, high = number[begin], shared[end[begin]] % step, shared[begin] % step
+        low = np.maximum(low - self.length[number] + Q, 0)
+        high = np.minimum(high, self.last_start[number])
+        starts: dict[tuple[int, int], set[int]] = {}
+        for key, lo, hi in zip((shared[begin] // step).tolist(), low.tolist(), high.tolist()):
+            for part in range(lo // PASSAGE, hi // PASSAGE + 1):
+                starts.setdefault((key, part), set()).update(range(max(lo, part * PASSAGE), min(hi + 1, (part + 1) * PASSAGE)))
         best: dict[int, int] = {}
-        for number, band in zip((keys[close] // width).tolist(), (keys[close] % width).tolist()):
-            start = (band - 1) * BAND - PASSAGE
-            allowed = int(self.allowed[number])
-            near = text[max(0, start - allowed):start + 2 * BAND + len(self.texts[number]) + allowed]
-            n = edits(self.texts[number], near)
-            if n <= allowed:
-                best[self.items[number]] = min(n, best.get(self.items[number], n))
+        for (key, _), some in starts.items():
+            i = key // width
+            n = self._fewest(i, sorted(some), text, (key % width - 1) * BAND - self.longest, best.get(self.items[i]))
+            if n is not None:
+                best[self.items[i]] = n
+        return best
+
+    def _fewest(self, i: int, starts: list[int], text: bytes, diagonal: int, best: int | None) -> int | None:
+        """Fewest edits of the passages with these starts near a diagonal, or ``best`` if none has fewer."""
+        length, allowed = int(self.length[i]), int(self.allowed[i])
+        wanted = allowed if best is None else best - 1
+        if wanted < 0:
+            return best
+        near = text[max(0, diagonal + starts[0] - allowed):max(0, diagonal + starts[-1] + 2 * BAND + length + allowed)]
+        if any(self.texts[i][s:s + length] in near for s in starts):
+            return 0
+        following = 0
+        for s in starts:
+            if s >= following and wanted > 0:
+                n = edits(self.texts[i][s:s + length], near)
+                if n <= wanted:
+                    best, wanted = n, n - 1
+                # From one start to the next, the number changes by one at most.
+                following = s + n - wanted
         return best
 
 
@@ -126,7 +158,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold passages of which benchmark items.
 
     Returns ``doc_id, item_id, edits`` for each document and item
-    (``item_id, text``) found in it: the whole item, or a passage of 200 bytes
+    (``item_id, text``) found in it: the whole item, or any passage of 200 bytes
     of a longer one, with at most one edit for every 16 bytes. Null and empty
     texts hold nothing; items of fewer than 24 bytes are not searched.
     Repeated rows of documents are reported as often.

@@ -141,6 +141,20 @@ def test_near_vectors_against_all_pairs(spark):
     assert all(found[i] == (0, i, True) for i in range(900, 904))
 
 
+def test_benchmark_passages_from_any_start():
+    rng = random.Random(8)
+    item, other = ("".join(rng.choices("abcdefgh ", k=n)).replace("  ", "ab").encode() for n in (394, 900))
+    passages = benchmark_overlap.Passages([(1, item), (2, other), (3, item[:90][::-1])])
+    for start in range(0, 195, 7):
+        assert passages.found_in(b"x" * start + item[start:start + 200] + b"yy") == {1: 0}
+        assert passages.found_in(b"x" * 50 + item[start:start + 150] + b"yy" * 50) == {}
+    for start in (0, 333, 650):
+        changed = bytearray(other[start:start + 200])
+        changed[20::40] = b"zzzzz"
+        fewest = min(benchmark_overlap.edits(other[s:s + 200], b"q" * 300 + changed + b"q" * 300) for s in range(max(0, start - 30), start + 31))
+        assert passages.found_in(b"q" * 300 + changed + b"q" * 300) == {2: fewest}
+
+
 def all_pairs(x):
     u = x / np.linalg.norm(x, axis=1)[:, None]
     return ((u @ u.T >= 0.95).sum(axis=1) - 1).tolist()
