@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents the stage before it kept, and the
 data folder with the other tables. All but the last return the columns of
-documents.
+documents. Of rows that repeat a ``doc_id`` and its text, one is kept. Rows
+without a ``doc_id`` cannot be compared with other documents: they pass the
+stages that do so as they are.
 """
 
 from __future__ import annotations
@@ -26,19 +28,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that occur earlier in the corpus."""
-    kept = without_repeats(docs, keep_layout=True).select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(kept, "doc_id").select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = without_repeats(docs, keep_layout=True, others=others).withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = benchmark_overlaps(docs, read(spark, data_dir, "benchmark", "item_id", "text"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    benchmark = read(spark, data_dir, "benchmark", "item_id", "text")
+    found = benchmark_overlaps(docs, benchmark)
+    kept = docs.where("doc_id is not null").join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Rows without an id are told apart by a number of their own.
+    unnamed = stored(docs.where("doc_id is null").withColumn("row", F.monotonically_increasing_id()), "unnamed")
+    found = benchmark_overlaps(unnamed.select(F.col("row").alias("doc_id"), "text"), benchmark)
+    return kept.unionByName(unnamed.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ compared with one another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +43,20 @@ def _texts_with_hashes(part):
             yield part[first + i], words[lo:hi]
 
 
-def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False,
+                    others: Sequence[str] = ()) -> DataFrame:
     """Remove every word covered by a window that also starts earlier.
 
     Windows are judged on the texts as given, not on what is left of them.
     Returns ``doc_id, n_words, n_removed, text``, where ``text`` holds the kept
     words with one space between them; with ``keep_layout``, a text that loses
     nothing stays as it is, null included. Null and empty texts have no words.
+    The string columns named in ``others`` are returned as well.
     Of rows that repeat a ``doc_id``, neither counts as earlier than the other.
     Rows without a ``doc_id`` are left out.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    whole = docs.select("doc_id", "text", *others).where("doc_id is not null")
+    docs = whole.select("doc_id", "text")
 
     def marked(parts):
         for part in parts:
@@ -80,7 +85,7 @@ def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False
 
     def cut(parts):
         for part in parts:
-            for (doc_id, text, items), words in _texts_with_hashes(part):
+            for (doc_id, text, *rest, items), words in _texts_with_hashes(part):
                 hashes = ngram_hashes(words, window).view(np.int64)
                 again = np.ones(len(hashes), dtype=bool)
                 again[np.unique(hashes, return_index=True)[1]] = False
@@ -93,12 +98,13 @@ def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False
                 gone = np.cumsum(edges[:-1]) > 0
                 n_removed = int(gone.sum())
                 if keep_layout and not n_removed:
-                    yield doc_id, len(words), 0, text
+                    yield doc_id, len(words), 0, text, *rest
                 else:
                     kept = [w for w, out in zip((text or "").encode().split(), gone.tolist()) if not out]
-                    yield doc_id, len(words), n_removed, b" ".join(kept).decode()
+                    yield doc_id, len(words), n_removed, b" ".join(kept).decode(), *rest
 
-    return map_rows(docs.join(repeated, "doc_id", "left"), cut, "doc_id long, n_words long, n_removed long, text string")
+    schema = ", ".join(["doc_id long, n_words long, n_removed long, text string", *(f"{c} string" for c in others)])
+    return map_rows(whole.join(repeated, "doc_id", "left"), cut, schema)
 
 
 def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfwise.llm import (benchmark_overlap, byte_bpe, embedding_forest, language_id, ngram_join, preferences, quality,
                            repeated_passages, token_shards, toxicity)
 
@@ -184,6 +185,20 @@ def test_near_vectors_of_several_lengths(spark):
         assert found[at + 2] == (2, at, False)
 
 
+def test_corpus_stages_with_repeated_rows_and_null_ids(spark, tmp_path):
+    # Made-up documents: three equal rows, two without an id, one of them with a benchmark item.
+    rng = random.Random(9)
+    one, two, three, item = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n)) for n in (60, 50, 40, 20))
+    rows = [(1, one, "en", "web", 359)] * 3 + [(2, two, "en", None, 299), (None, three, None, "web", 239), (None, f"{three} {item}", "en", "web", 359)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(5, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = {"near duplicates": [rows[0], *rows[3:]], "repeated passages": [rows[0], *rows[3:]], "benchmark passages": [rows[0], *rows[3:5]]}
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(map(tuple, docs.collect()), key=repr) == sorted(left[name], key=repr)
+    assert corpus_pipeline.to_token_ids(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     talk = [("user", "Hi"), ("assistant", "Hello <|end|>"), ("user", "Why?"), ("assistant", "So.")]
