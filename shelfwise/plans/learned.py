@@ -17,6 +17,8 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import encode as EN
 from shelfwise.operators import regress as RG
 from shelfwise.operators import text as TX
+from shelfwise.operators.similar import nearest_rows
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import save_model, save_result
 
@@ -84,6 +86,14 @@ def title_vectors(spark: SparkSession, data_dir: str, seed: int = 42,
     return TX.title_vectors(model, tokens)
 
 
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """The ten products with the most similar titles for every product."""
+    checkpoint_root(spark)
+    # Trained and applied once; the search reads the vectors several times.
+    vectors = title_vectors(spark, data_dir, seed).checkpoint(eager=True)
+    return nearest_rows(vectors, "asin", "titleVector", k)
+
+
 # ---- category encoding -------------------------------------------------------
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,16 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must be present, since task output written to a
     machine-local folder would be lost with the machine. In local mode a
-    private temporary folder is created and registered when it is unset.
+    private temporary folder is created when it is unset, and kept for the
+    session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shelfwise jobs")
         root = tempfile.mkdtemp(prefix="shelfwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
