@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import utc_date_from_timestamp
+from shelfwise.functions.columns import nested_first, usable, utc_date_from_timestamp
 from shelfwise.operators import changes as CH
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
@@ -31,6 +31,20 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.history(tables.products(spark, data_dir), tables.product_updates(spark, data_dir))
 
 
+def catalog_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean price and missing titles, prices and categories of the catalogue at the end of each day of changes."""
+    price = F.col("price")
+    totals = CH.daily_totals(tables.products(spark, data_dir), tables.product_updates(spark, data_dir), {
+        "n_products": F.lit(1), "n_no_title": F.coalesce(F.col("title") == "", F.lit(True)).cast("int"), "n_no_price": price.isNull().cast("int"),
+        "n_no_category": nested_first("categories").isNull().cast("int"),
+        # One price that is not a number must not spoil the sums of later days.
+        "sum_price": F.coalesce(usable(price), F.lit(0.0)), "n_nan": F.coalesce(F.isnan(price), F.lit(False)).cast("int")})
+    n_priced = F.col("n_products") - F.col("n_no_price")
+    mean = F.when(F.col("n_nan") > 0, F.lit(float("nan"))).when(n_priced > 0, F.col("sum_price") / n_priced)
+    counts = ("n_products", "n_no_title", "n_no_price", "n_no_category")
+    return totals.select("day", *[F.col(c).cast("long").alias(c) for c in counts], mean.alias("mean_price"))
+
+
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per UTC arrival day, how many arrived over 24 hours late, worst delay."""
     ch = tables.product_updates(spark, data_dir).dropDuplicates(["update_id"])

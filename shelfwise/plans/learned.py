@@ -185,6 +185,34 @@ def depth_tuning(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     return _tuning_frame(spark, scores, best, test_rmse)
 
 
+def _leak_scores(spark: SparkSession, data_dir: str, seed: int) -> list[tuple[str, int, float, float]]:
+    """fit_on, depth, validation and test RMSE of each tree."""
+    train, test = _split(spark, data_dir)
+    s = RG.side("example_id", seed)
+    rows = []
+    for fit_on, fitted in (("fit", train.where(s == RG.FIT)), ("all", train)):
+        scores, _, models = RG.tune_depth(fitted, train.where(s == RG.VALID), DEPTHS, seed)
+        scored = test
+        for depth, model in models.items():
+            scored = RG.predictions(model, scored, f"p{depth}")
+        errors = scored.agg(*[RG.rmse("overall", f"p{d}").alias(f"d{d}") for d in DEPTHS]).first()
+        rows += [(fit_on, d, scores[d], errors[f"d{d}"]) for d in DEPTHS]
+    return rows
+
+
+def tuning_leak_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Errors of each tree depth, trained with (``all``) and without (``fit``) its own validation rows."""
+    return spark.createDataFrame(_leak_scores(spark, data_dir, seed), "fit_on string, depth int, valid_rmse double, test_rmse double")
+
+
+def run_leaky_tuning(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 42) -> str:
+    """Save the result document of a tuning that trains on all rows: the test error at depth 5
+    and the validation errors, which look better than they are (:func:`tuning_leak_report`)."""
+    leaky = {d: (valid, test) for fit_on, d, valid, test in _leak_scores(spark, data_dir, seed) if fit_on == "all"}
+    schema = "test_rmse double, " + ", ".join(f"valid_rmse_depth_{d} double" for d in DEPTHS)
+    return save_result(spark.createDataFrame([(leaky[5][1], *[leaky[d][0] for d in DEPTHS])], schema), out_dir, "task_8_leaky")
+
+
 def feature_means(spark: SparkSession, data_dir: str, width: int = 8) -> DataFrame:
     """Mean of each feature position per split (one grouped aggregation)."""
     ex = tables.rating_examples(spark, data_dir)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import date_text, usable, utc_date_from_seconds, utc_month_start
+from shelfwise.functions.columns import date_text, tokenize, usable, utc_date_from_seconds, utc_month_start
 from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import reviews as R
+from shelfwise.operators.co_reviews import shared_reviewers
 from shelfwise.operators.profile import describe_measures
 from shelfwise.operators.stats import exact_median
 from shelfwise.session import checkpoint_root
@@ -176,3 +177,23 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.max("words").alias("max_words"))
     med = exact_median(rows, "words", ["overall"]).select("overall", F.col("median").alias("median_words"))
     return stats.join(med, "overall").select("overall", "n_reviews", "mean_words", "median_words", "max_words")
+
+
+def review_word_ratings(spark: SparkSession, data_dir: str, min_reviews: int = 100) -> DataFrame:
+    """How many reviews use each common word, and their mean rating.
+
+    A word counts once for each review it stands in. Repeats within a review
+    are dropped before anything is shuffled, and counts are combined map-side.
+    """
+    rated = tables.reviews(spark, data_dir).select(usable("overall").alias("r"), "reviewText").dropna()
+    return (rated.select("r", F.explode(F.array_distinct(tokenize("reviewText"))).alias("word"))
+            .groupBy("word").agg(F.count("r").alias("n_reviews"), F.avg("r").alias("mean_rating"))
+            .where(F.col("n_reviews") >= min_reviews))
+
+
+def co_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten other catalogue products that most reviewers of each product also reviewed."""
+    visits = tables.reviews(spark, data_dir).select("asin", F.col("reviewerID").alias("reviewer")).distinct()
+    known = visits.join(tables.products(spark, data_dir).select("asin"), "asin", "left_semi")
+    shared = shared_reviewers(known.withColumnRenamed("asin", "item"), k)
+    return shared.select(F.col("item").alias("asin"), "rank", "other", "n_shared")

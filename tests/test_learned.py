@@ -150,3 +150,17 @@ def test_nearest_vectors_brute_force(spark, sf001):
         expected = sorted(sims, key=lambda i: (-sims[i], i))[:5]
         mine = [r["vec_id"] for r in sorted((r for r in got if r["probe"] == p), key=lambda r: r["rank"])]
         assert mine == expected
+
+
+def test_leaky_tuning_beside_the_clean_one(spark, sf001, tmp_path):
+    report = {(r.fit_on, r.depth): r for r in LE.tuning_leak_report(spark, sf001).collect()}
+    assert len(report) == 8
+    clean = LE.depth_tuning(spark, sf001).first()
+    for depth in LE.DEPTHS:
+        assert report["fit", depth].valid_rmse == pytest.approx(clean[f"valid_rmse_depth_{depth}"], rel=1e-9)
+    assert report["fit", clean.best_depth].test_rmse == pytest.approx(clean.test_rmse, rel=1e-9)
+    original = LE.rating_regression(spark, sf001).first().test_rmse
+    assert report["all", 5].test_rmse == pytest.approx(original, rel=1e-9)
+    saved = spark.read.json(LE.run_leaky_tuning(spark, sf001, str(tmp_path))).first()
+    assert saved.test_rmse == pytest.approx(original, rel=1e-9)
+    assert saved.valid_rmse_depth_12 == pytest.approx(report["all", 12].valid_rmse, rel=1e-9) < clean.valid_rmse_depth_12
