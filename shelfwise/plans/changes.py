@@ -11,6 +11,8 @@ from shelfwise.functions.columns import nested_first, usable, utc_date_from_time
 from shelfwise.operators import changes as CH
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
+from shelfwise.streaming.batches import batch_ids, read_batches, write_batch
+from shelfwise.streaming.jobs import CATALOG, CHANGES, add_changes, read_catalog, start_catalog
 
 # Default moment of the point-in-time view: midway through the change feed.
 DEFAULT_AS_OF = datetime(2014, 8, 16, tzinfo=timezone.utc)
@@ -61,30 +63,68 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_catalog_upsert(spark: SparkSession, data_dir: str, catalog_path: str) -> str:
-    """Merge the change feed into the catalogue table at ``catalog_path`` in place.
+    """Merge the change feed into the catalogue at ``catalog_path``.
 
-    The table is created from the base catalogue on first use. Only the hash
-    buckets holding changed products are rewritten; the last applied
-    (changed_at, update_id) and tombstones are kept per product, so applying
-    the same feed again, or rerunning after a stop, changes nothing.
+    The base catalogue is written on first use. Each run adds one row for each
+    changed product; applying the same feed again changes nothing.
     """
-    from shelfwise.streaming.jobs import bootstrap_catalog, catalog_store, merge_changes
-    store = catalog_store(spark, catalog_path)
-    bootstrap_catalog(store, tables.products(spark, data_dir))
-    merge_changes(store, tables.product_updates(spark, data_dir))
+    start_catalog(tables.products(spark, data_dir), catalog_path)
+    add_changes(tables.product_updates(spark, data_dir), catalog_path)
     return catalog_path
 
 
 def read_merged_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
-    """The live rows of a catalogue table maintained by :func:`run_catalog_upsert`."""
-    from shelfwise.streaming.jobs import catalog_store, read_catalog
-    return read_catalog(catalog_store(spark, catalog_path))
+    """The current products of a catalogue maintained by :func:`run_catalog_upsert`."""
+    return read_catalog(spark, catalog_path)
+
+
+HISTORY = f"{CATALOG}, update_id long, valid_from timestamp, valid_to timestamp, is_current boolean"
+
+
+def extend_history(base: DataFrame, updates: DataFrame, path: str) -> int:
+    """Apply a change feed, or the part of it that is new, to the history at ``path``.
+
+    Changes applied before are left out, redelivered or not. The intervals of
+    products with new changes are worked out again, since a late change may fall
+    between two others, and written as a new batch; those of all other products
+    stay untouched. ``base`` is read by the first run only. Returns the number
+    of products written.
+    """
+    spark = updates.sparkSession
+    applied = read_batches(spark, f"{path}/changes", CHANGES)
+    # Intervals are written last, so a batch without them was stopped and is repeated.
+    done = max(batch_ids(spark, f"{path}/intervals"), default=-1)
+    applied = applied.where(F.col("batch_id") <= done)
+    new = CH.distinct_changes(updates).join(applied.select("update_id"), "update_id", "left_anti")
+    columns = applied.drop("batch_id").columns
+    write_batch(new.select(columns), done + 1, f"{path}/changes")
+    new = read_batches(spark, f"{path}/changes", CHANGES).where(F.col("batch_id") == done + 1).select(columns)
+    if done < 0:
+        intervals = CH.history(base, new)
+    else:
+        touched = new.select("asin").distinct()
+        originals = read_history(spark, path).where("update_id is null").select(*tables.CATALOG_COLUMNS)
+        intervals = CH.history(originals.join(touched, "asin", "left_semi"),
+                               applied.select(columns).join(touched, "asin", "left_semi").unionByName(new))
+        if new.isEmpty():
+            return 0
+    # A row without asin shows that the batch is complete, also when no interval came of it.
+    write_batch(intervals.unionByName(spark.createDataFrame([(None,)], "asin string"), allowMissingColumns=True), done + 1, f"{path}/intervals")
+    written = read_batches(spark, f"{path}/intervals", HISTORY).where((F.col("batch_id") == done + 1) & F.col("asin").isNotNull())
+    return written.select("asin").distinct().count()
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The current intervals of every product in a history kept by :func:`extend_history`."""
+    batches = read_batches(spark, f"{path}/intervals", HISTORY)
+    last = batches.groupBy("asin").agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(last, ["asin", "batch_id"]).select(*CH.HISTORY_COLUMNS)
 
 
 def run_catalog_history(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Write the validity-interval history table."""
-    from shelfwise.sources.sinks import write_table
-    return write_table(catalog_history(spark, data_dir), out_path)
+    """Bring the validity-interval history at ``out_path`` up to date with the feed."""
+    extend_history(tables.products(spark, data_dir), tables.product_updates(spark, data_dir), out_path)
+    return out_path
 
 
 def category_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,10 @@
 """Incremental per-product rating enrichment.
 
-Per-product review counts and rating sums are kept in a keyed table
-(:class:`KeyedTable`), so a run rewrites only the hash buckets of products
-that received new reviews. Each run folds in the reviews that arrived since
-the previous run (``loaded_at`` at or after the recorded bound, and before
-``upto`` when given):
-
-1. run number r = last recorded run + 1;
-2. per-product deltas of the new reviews are added to the stored sums and
-   merged with the rule "a row changes only if it was last changed by an
-   earlier run", every merged row carrying r;
-3. the run's bound is recorded (``runs/<r>``) only after the merge.
-
-A run that stops before step 3 is simply repeated with the same number: rows
-it already changed carry r and are left alone, the others are updated, so
-nothing is lost or counted twice. A run with no new rows changes nothing.
+Each run adds up the reviews that arrived since the run before, per product, and
+writes these sums to a partition of its own; reading adds up the runs. A run
+thus costs as much as its new reviews. The bound up to which reviews were taken
+stands in the same partition. So a run that stops halfway is simply repeated: it
+starts from the same bound and replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -25,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import usable
-from shelfwise.sources.sinks import path_exists, write_json_document
-from shelfwise.streaming.store import KeyedTable
+from shelfwise.streaming.batches import BATCH, read_batches, write_batch
 
-STATE = "asin string, n_reviews long, n_ratings long, sum_rating double, run long"
+# A row without asin holds the run's bound.
+SUMS = "asin string, n_reviews long, n_ratings long, sum_rating double, bound_us long"
 
 
 def _micros(t: datetime) -> int:
@@ -38,87 +28,51 @@ def _micros(t: datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def _earlier_run(current, incoming):
-    return current("run") < incoming("run")
-
-
 class IncrementalRatings:
     """Per-product rating sums refreshed from new reviews only."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.sums = KeyedTable(spark, f"{self.state_dir}/sums", ["asin"], schema=STATE)
-
-    # -- recorded runs ------------------------------------------------------------
-    def _runs_dir(self) -> str:
-        return f"{self.state_dir}/runs"
-
-    def last_run(self) -> int:
-        """Number of the last run whose bound was recorded (0 before any)."""
-        if not path_exists(self.spark, self._runs_dir()):
-            return 0
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self._runs_dir())
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(root)]
-        return max((int(n) for n in names if n.isdigit()), default=0)
-
-    def bound(self) -> int | None:
-        """Exclusive upper bound of ``loaded_at`` already consumed, in
-        microseconds since 1970 (kept as an integer so no precision is lost)."""
-        r = self.last_run()
-        if r == 0:
-            return None
-        return self.spark.read.schema("bound_us long").json(f"{self._runs_dir()}/{r}").first()["bound_us"]
+        self.path = f"{state_dir.rstrip('/')}/sums"
+
+    def last_run(self) -> tuple[int, int | None]:
+        """Number of the last finished run (0 before any) and its exclusive upper
+        bound of ``loaded_at``, in microseconds since 1970."""
+        bounds = read_batches(self.spark, self.path, SUMS).where("asin is null")
+        row = bounds.agg(F.max(BATCH).alias("run"), F.max("bound_us").alias("bound")).first()
+        return row["run"] or 0, row["bound"]
 
     def state(self) -> DataFrame:
-        return self.sums.read()
+        """``asin, n_reviews, n_ratings, sum_rating`` over all runs."""
+        runs = read_batches(self.spark, self.path, SUMS).where("asin is not null")
+        return runs.groupBy("asin").agg(*[F.sum(c).alias(c) for c in ("n_reviews", "n_ratings", "sum_rating")])
 
-    # -- runs -----------------------------------------------------------------
     def run(self, reviews: DataFrame, upto: datetime | None = None) -> int:
-        """Fold in newly arrived reviews; return the last recorded run number."""
-        done = self.last_run()
-        lo, run = self.bound(), done + 1
-        planned = f"{self.state_dir}/planned/{run}"
-        new = reviews if lo is None else reviews.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(lo)))
-        if path_exists(self.spark, planned):
-            # This run was stopped before. It takes the same reviews again;
-            # those that arrived since are left to the next run.
-            hi = self.spark.read.schema("bound_us long").json(planned).first()["bound_us"]
+        """Add the reviews that arrived since the last run, and before ``upto`` when given.
+
+        Returns the number of the last finished run, the same as before if
+        nothing is new.
+        """
+        done, low = self.last_run()
+        arrived = F.unix_micros("loaded_at")
+        new = reviews if low is None else reviews.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(low)))
+        if upto is not None:
+            high = max(_micros(upto), low or 0)
         else:
-            if upto is not None:
-                new = new.where(F.col("loaded_at") < F.timestamp_micros(F.lit(_micros(upto))))
-            latest = new.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-            hi = latest + 1 if upto is None and latest is not None else lo if upto is None else max(_micros(upto), lo or 0)
-            if latest is None and (hi is None or hi == lo):
-                return done
-            write_json_document(self.spark.createDataFrame([(hi,)], "bound_us long"), planned)
-        new = (new.where(F.col("loaded_at") < F.timestamp_micros(F.lit(hi)))
-               .select("asin", usable("overall").alias("r")))
-        delta = (new.where(F.col("asin").isNotNull()).groupBy("asin")
-                 .agg(F.count(F.lit(1)).alias("d_reviews"), F.count("r").alias("d_ratings"),
-                      F.sum("r").alias("d_sum")))
-        current = self.state()
-        merged = delta.join(current, "asin", "left").select(
-            "asin",
-            (F.coalesce("n_reviews", F.lit(0)) + F.col("d_reviews")).cast("long").alias("n_reviews"),
-            (F.coalesce("n_ratings", F.lit(0)) + F.col("d_ratings")).cast("long").alias("n_ratings"),
-            F.when(F.col("sum_rating").isNull() & F.col("d_sum").isNull(), F.lit(None).cast("double"))
-             .otherwise(F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0)))
-             .alias("sum_rating"),
-            F.lit(run).cast("long").alias("run"),
-            # Rows this run already changed (a repeated run) must stay as they are.
-            F.coalesce(F.col("run"), F.lit(0)).alias("_seen"),
-        ).where(F.col("_seen") < run).drop("_seen")
-        self.sums.upsert(merged, _earlier_run)
-        write_json_document(self.spark.createDataFrame([(hi,)], "bound_us long"), f"{self._runs_dir()}/{run}")
-        return run
+            latest = new.agg(F.max(arrived)).first()[0]
+            high = low if latest is None else latest + 1
+        if high is None or high == low:
+            return done
+        new = new.where(F.col("loaded_at") < F.timestamp_micros(F.lit(high))).select("asin", usable("overall").alias("r"))
+        sums = (new.where("asin is not null").groupBy("asin")
+                .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("r").alias("n_ratings"), F.sum("r").alias("sum_rating")))
+        bound = self.spark.createDataFrame([(high,)], "bound_us long")
+        write_batch(sums.unionByName(bound, allowMissingColumns=True), done + 1, self.path)
+        return done + 1
 
     def enrichment(self, products: DataFrame) -> DataFrame:
         """asin, meanRating, countRating for every catalogue product."""
-        s = self.state()
-        return products.select("asin").join(s, "asin", "left").select(
+        return products.select("asin").join(self.state(), "asin", "left").select(
             "asin",
             F.when(F.col("n_ratings") > 0, F.col("sum_rating") / F.col("n_ratings")).alias("meanRating"),
             F.col("n_ratings").alias("countRating"))

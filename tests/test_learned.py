@@ -163,4 +163,5 @@ def test_leaky_tuning_beside_the_clean_one(spark, sf001, tmp_path):
     assert report["all", 5].test_rmse == pytest.approx(original, rel=1e-9)
     saved = spark.read.json(LE.run_leaky_tuning(spark, sf001, str(tmp_path))).first()
     assert saved.test_rmse == pytest.approx(original, rel=1e-9)
-    assert saved.valid_rmse_depth_12 == pytest.approx(report["all", 12].valid_rmse, rel=1e-9) < clean.valid_rmse_depth_12
+    assert saved.valid_rmse_depth_12 == pytest.approx(report["all", 12].valid_rmse, rel=1e-9)
+    assert saved.valid_rmse_depth_12 < clean.valid_rmse_depth_12

@@ -12,15 +12,15 @@ CELLS = {
         "[['Books', 'Fiction']]", "[[u'Books', 'Snacks']]", '[["Kids\' Furniture", \'Toys\']]',
         "[['Home & Kitc", "[['a', 5]]", "[['a']] junk", "[]", "[[]]", "[['Ñandú Series']]",
         "[['a'], ['b', 'c']]", "  [ [ 'a' ] ]  ", "[['a', None]]", "[['a', null]]", "['a']", "NA", "", "None",
-        "[[u\"it's\"]]", "[['x'] ['y']]",
+        "[[u\"it's\"]]", "[['x'] ['y']]", "[['a'],]", "[['a', ], ['b',],\n]", "[,]", "[['a',,]]", "[[U'a']]", "[['a']]\n",
     ],
     "salesRank": [
         "{'Books': 1200}", "{}", "{'Books': '1'}", "{'Books': 1.5}", "{'Books': None}",
-        "{'a': 1, \"b's\": -2}", "{u'Books': 3}", "{'Books': 12", "{'Books': 1}}", "nan",
+        "{'a': 1, \"b's\": -2}", "{u'Books': 3}", "{'Books': 12", "{'Books': 1}}", "nan", "{'Books': +7,}", "{'+1,}': 1}",
     ],
     "related": [
         "{'also_viewed': ['P0ABCDE123']}", "{'also_viewed': []}", "{'x': ['a', 1]}",
-        "{'also_viewed': ['P0ABCDE123', 'P0ABC", "{'a': ['x'], 'b': ['y', 'z']}", "{'a': 'x'}", "N/A",
+        "{'also_viewed': ['P0ABCDE123', 'P0ABC", "{'a': ['x'], 'b': ['y', 'z']}", "{'a': 'x'}", "N/A", "{'a': ['x',], }",
     ],
 }
 
@@ -76,10 +76,17 @@ def test_prices(spark):
     assert fails == [False, False, True, True, False, False, True, False, False, False]
 
 
-@pytest.mark.parametrize("cell, name", [
-    (r"[['Caf\xe9']]", "Café"), (r"[['a\\xe9']]", r"a\xe9"), (r"[['\\\xe9\xe8']]", "\\éè"), (r"[['\u00e9']]", "é"),
-    (r"[['\351']]", None), (r"[['\U0001F600']]", None), (r"[['\a']]", None)])
-def test_escapes_are_read_or_fail(spark, cell, name):
-    row = spark.createDataFrame([(cell,)], "c string").select(L.parse_literal("c", "categories").alias("v"),
-                                                              L.literal_fails("c", "categories").alias("fails")).first()
-    assert (row["v"], row["fails"]) == ((None, True) if name is None else ([[name]], False))
+# Strings made up for the test, as they stand between quotes.
+STRINGS = [r"Caf\xe9", r"a\\xe9", r"\\\xe9\xe8", r"\u00e9", r"\351", r"\101\0\08\1234\777", r"\U0001F600x", r"\U000000e9", r"\a\v\b",
+           "tab\there", r"\d+\.\/\%", "up\\\nto\\\r\nhere", r"it\'s \"so\"", r"\n\r\t\f", "control \x01\x1f", "plus + [a,] {b,}", "u",
+           # not valid
+           r"\x4", r"\u12", r"\U0001F60", r"\U00110000", "line\nfeed", "line\rfeed", "end\\"]
+
+
+def test_strings_read_like_python(spark):
+    cells = [f"[[{q}{s}{q}, u'x']]" for s in STRINGS for q in "'\""]
+    rows = (spark.createDataFrame([(c,) for c in cells], "c string")
+            .select("c", L.parse_literal("c", "categories").alias("v"), L.literal_fails("c", "categories").alias("fails")).collect())
+    for r in rows:
+        expected = python_reading(r.c, "categories")
+        assert (r.v, r.fails) == (expected, expected is None), r.c

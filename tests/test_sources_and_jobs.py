@@ -160,7 +160,7 @@ def test_catalog_upsert_in_place_is_idempotent(spark, odd, tmp_path):
 
 def test_table_runners(spark, sf001, tmp_path):
     from shelfwise.plans import changes
-    assert spark.read.parquet(changes.run_catalog_history(spark, sf001, str(tmp_path / "h"))).count() > 0
+    assert changes.read_history(spark, changes.run_catalog_history(spark, sf001, str(tmp_path / "h"))).count() > 0
     assert spark.read.parquet(learned.run_rating_predictions(spark, sf001, str(tmp_path / "p"))).count() > 0
     assert spark.read.parquet(learned.run_processed_catalog(spark, sf001, str(tmp_path / "c"))).count() == \
         tables.products(spark, sf001).count()

@@ -9,7 +9,10 @@ import pytest
 
 from shelfwise.plans.reference_sql import reference_sql
 from shelfwise.sources import tables
+from shelfwise.plans import changes
+from shelfwise.streaming import batches, incremental
 from shelfwise.streaming import jobs as J
+from shelfwise.streaming.batches import add_to_windows, finish_windows, read_finished
 from shelfwise.streaming.incremental import IncrementalRatings
 from shelfwise.streaming.sources import run_until_caught_up, table_stream
 from tests.compare import diff, duckdb_views
@@ -18,8 +21,8 @@ PARTS = 5
 
 
 def split_table(src_dir, table, out_dir, parts=PARTS):
-    """Write a table as ``parts`` files in stored (arrival) order, oldest first."""
-    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    """Write a table as ``parts`` files in order of arrival, oldest first."""
+    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet")).sort_by("loaded_at")
     os.makedirs(out_dir, exist_ok=True)
     size = -(-t.num_rows // parts)
     names = []
@@ -71,25 +74,57 @@ def test_dedup_across_batches(spark, staged, oracle, tmp_path):
     assert diff(result, oracle, reference_sql("review_stream_dedup"), 7) is None
 
 
-def test_daily_windows_and_late_rows(spark, staged, oracle, tmp_path):
+def emitted(spark, path, *keys):
+    """Batches in which each finished window was emitted."""
+    rows = spark.read.parquet(f"{path}/finished").groupBy(*keys).count().collect()
+    return {tuple(r)[:-1]: r["count"] for r in rows}
+
+
+def test_daily_windows_are_emitted_once(spark, staged, oracle, tmp_path):
     src, days, late, ck = (str(tmp_path / p) for p in ("in", "days", "late", "ck"))
     deliver(staged["reviews"], 2, src)
-    for q in J.start_daily_windows(table_stream(spark, src, "reviews", 1), days, late, ck):
-        run_until_caught_up(q)
+    run_until_caught_up(J.start_daily_windows(table_stream(spark, src, "reviews", 1), days, late, ck))
+    early = {r.review_day: (r.n_reviews, r.mean_rating) for r in J.read_daily_windows(spark, days, late).collect()}
     deliver(staged["reviews"], PARTS, src)
-    for q in J.start_daily_windows(table_stream(spark, src, "reviews", 1), days, late, ck):
-        run_until_caught_up(q)
+    run_until_caught_up(J.start_daily_windows(table_stream(spark, src, "reviews", 1), days, late, ck))
+    J.finish_daily_windows(spark, days)
     result = J.read_daily_windows(spark, days, late)
     assert diff(result, oracle, reference_sql("review_stream_daily_windows"), 7) is None
+    assert set(emitted(spark, days, "review_day").values()) == {1}
+    # Days that were complete before the restart have not changed since.
+    assert early and early.items() <= {r.review_day: (r.n_reviews, r.mean_rating) for r in result.collect()}.items()
 
 
-def test_hot_products_and_quality(spark, staged, oracle, tmp_path):
-    src = str(tmp_path / "in")
-    deliver(staged["reviews"], PARTS, src)
-    hot, qual = str(tmp_path / "hot"), str(tmp_path / "quality")
-    run_until_caught_up(J.start_hot_products(table_stream(spark, src, "reviews", 1), hot, str(tmp_path / "ck1")))
-    run_until_caught_up(J.start_quality(table_stream(spark, src, "reviews", 2), qual, str(tmp_path / "ck2")))
+def test_hot_products_are_emitted_once(spark, staged, oracle, tmp_path):
+    src, hot, ck = str(tmp_path / "in"), str(tmp_path / "hot"), str(tmp_path / "ck")
+    for upto in (3, PARTS, PARTS):  # the last run finds nothing new
+        deliver(staged["reviews"], upto, src)
+        run_until_caught_up(J.start_hot_products(table_stream(spark, src, "reviews", 1), hot, ck))
+    J.finish_hot_products(spark, hot)
     assert diff(J.read_hot_products(spark, hot), oracle, reference_sql("hot_product_stream_counts"), 7) is None
+    assert set(emitted(spark, hot, "asin", "arrival_hour").values()) == {1}
+
+
+def test_a_repeated_batch_emits_the_same_windows(spark, tmp_path):
+    schema, path = "day int, n long", str(tmp_path / "w")
+
+    def batch(number, clock, *days):
+        sums = spark.createDataFrame([(d, 1, d + 1) for d in days], f"{schema}, closes_us long")
+        add_to_windows(sums, clock, number, path, schema, ["day"])
+
+    batch(0, 2, 0, 1, 2)
+    for _ in range(2):
+        batch(1, 3, 2, 3)
+    batch(2, None)
+    assert sorted(map(tuple, read_finished(spark, path, schema).collect())) == [(0, 1), (1, 1), (2, 2)]
+    finish_windows(spark, path, schema, ["day"])
+    assert sorted(map(tuple, read_finished(spark, path, schema).collect())) == [(0, 1), (1, 1), (2, 2), (3, 1)]
+
+
+def test_quality(spark, staged, oracle, tmp_path):
+    src, qual = str(tmp_path / "in"), str(tmp_path / "quality")
+    deliver(staged["reviews"], PARTS, src)
+    run_until_caught_up(J.start_quality(table_stream(spark, src, "reviews", 2), qual, str(tmp_path / "ck")))
     assert diff(J.read_quality(spark, qual), oracle, reference_sql("review_stream_quality"), 7) is None
 
 
@@ -101,17 +136,33 @@ def test_orphans(spark, staged, oracle, odd, tmp_path):
 
 
 def test_catalog_updates_out_of_order_and_replayed(spark, staged, oracle, odd, tmp_path):
-    src, ck = str(tmp_path / "in"), str(tmp_path / "ck")
-    store = J.catalog_store(spark, str(tmp_path / "catalog"))
-    J.bootstrap_catalog(store, tables.products(spark, odd))
+    src, ck, catalog = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "catalog")
+    J.start_catalog(tables.products(spark, odd), catalog)
     deliver(staged["product_updates"], 2, src)
-    run_until_caught_up(J.start_catalog_updates(table_stream(spark, src, "product_updates", 1), store, ck))
+    run_until_caught_up(J.start_catalog_updates(table_stream(spark, src, "product_updates", 1), catalog, ck))
     deliver(staged["product_updates"], PARTS, src)
-    run_until_caught_up(J.start_catalog_updates(table_stream(spark, src, "product_updates", 1), store, ck))
-    assert diff(J.read_catalog(store), oracle, reference_sql("catalog_update_stream"), 7) is None
+    run_until_caught_up(J.start_catalog_updates(table_stream(spark, src, "product_updates", 1), catalog, ck))
+    assert diff(J.read_catalog(spark, catalog), oracle, reference_sql("catalog_update_stream"), 7) is None
     # Applying the whole feed again changes nothing.
-    J.merge_changes(store, tables.product_updates(spark, odd))
-    assert diff(J.read_catalog(store), oracle, reference_sql("catalog_upsert"), 7) is None
+    J.add_changes(tables.product_updates(spark, odd), catalog)
+    assert diff(J.read_catalog(spark, catalog), oracle, reference_sql("catalog_upsert"), 7) is None
+
+
+def test_history_in_parts(spark, staged, oracle, odd, tmp_path):
+    path, base = str(tmp_path / "history"), tables.products(spark, odd)
+    feed = [spark.read.parquet(f) for f in staged["product_updates"]]
+    everything = changes.extend_history(base, feed[0].unionByName(feed[1]), path)
+    before = {r.asin: r.batch_id for r in spark.read.parquet(f"{path}/intervals").select("asin", "batch_id").collect()}
+    later = feed[2].unionByName(feed[3]).unionByName(feed[4]).unionByName(feed[0])
+    n = changes.extend_history(base.limit(0), later, path)
+    assert 0 < n < everything
+    assert diff(changes.read_history(spark, path), oracle, reference_sql("catalog_history"), 7) is None
+    written = {r.asin for r in spark.read.parquet(f"{path}/intervals").where("batch_id = 1").select("asin").collect()}
+    known = {r.update_id for f in feed[:2] for r in f.select("update_id").collect()}
+    new = [r for f in feed[2:] for r in f.collect() if r.update_id not in known]
+    assert {r.asin for r in new if r.op.lower() == "upsert"} <= written - {None} <= {r.asin for r in new}
+    assert before.keys() - written
+    assert changes.extend_history(base, later, path) == 0
 
 
 def test_incremental_enrichment(spark, odd, oracle, tmp_path):
@@ -141,82 +192,14 @@ def test_next_change_times_across_hours(spark):
     assert got[3] is None and got[9] is None
 
 
-def test_incremental_run_repeated_after_a_stop(spark, odd, oracle, tmp_path, monkeypatch):
+def test_incremental_run_repeated_after_a_stop(spark, odd, oracle, tmp_path):
     from datetime import datetime, timezone
-    import shelfwise.streaming.incremental as inc
     job = IncrementalRatings(spark, str(tmp_path / "state"))
     reviews = tables.reviews(spark, odd)
     assert job.run(reviews, upto=datetime(2013, 1, 1, tzinfo=timezone.utc)) == 1
-    real = inc.write_json_document
-    calls = {"n": 0}
-
-    def fail_once(df, path):
-        calls["n"] += 1
-        if calls["n"] == 1:
-            raise RuntimeError("stopped before the run was recorded")
-        return real(df, path)
-
-    monkeypatch.setattr(inc, "write_json_document", fail_once)
-    with pytest.raises(RuntimeError):
-        job.run(reviews)
-    assert job.last_run() == 1
+    # A run that stopped before its bound was written left some sums behind.
+    left = spark.createDataFrame([("P1", 5, 5, 9.0, None)], incremental.SUMS)
+    batches.write_batch(left, 2, job.path)
+    assert job.last_run()[0] == 1
     assert job.run(reviews) == 2
     assert diff(job.enrichment(tables.products(spark, odd)), oracle, reference_sql("rating_enrichment"), 7) is None
-
-
-def test_keyed_table_keeps_its_bucket_count(spark, tmp_path):
-    from shelfwise.streaming.store import KeyedTable
-    path, old = str(tmp_path / "keyed"), spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        spark.conf.set("spark.sql.shuffle.partitions", "4")
-        KeyedTable(spark, path, ["k"]).upsert(spark.range(100).selectExpr("id AS k", "0 AS v"))
-        spark.conf.set("spark.sql.shuffle.partitions", "7")
-        table = KeyedTable(spark, path, ["k"])
-        table.upsert(spark.range(3).selectExpr("id AS k", "1 AS v"))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
-    assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, int(k < 3)) for k in range(100)]
-
-
-def test_keyed_table_survives_a_write_that_stops_halfway(spark, tmp_path, monkeypatch):
-    from shelfwise.streaming import store
-    table = store.KeyedTable(spark, str(tmp_path / "keyed"), ["k"], buckets=3)
-    table.upsert(spark.range(50).selectExpr("id AS k", "0 AS v"))
-    change = spark.range(40, 60).selectExpr("id AS k", "1 AS v")
-
-    def stop(df, path):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "write_json_document", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            table.upsert(change)
-    assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, 0) for k in range(50)]
-    for _ in range(3):
-        table.upsert(change)
-        assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, int(k >= 40)) for k in range(60)]
-
-
-def test_ratings_that_arrive_between_a_stopped_run_and_its_repeat(spark, tmp_path, monkeypatch):
-    from shelfwise.streaming import incremental
-    schema = "asin string, overall double, loaded_at timestamp"
-
-    def reviews(days):
-        return spark.createDataFrame([("P1", 4.0, f"2014-01-0{d}") for d in days], "asin string, overall double, day string") \
-            .selectExpr("asin", "overall", "CAST(day AS TIMESTAMP) AS loaded_at").to(spark.createDataFrame([], schema).schema)
-
-    ratings = incremental.IncrementalRatings(spark, str(tmp_path / "state"))
-    write = incremental.write_json_document
-
-    def stop_before_recording(df, path):
-        if "/runs/" in path:
-            raise RuntimeError("stopped")
-        write(df, path)
-
-    monkeypatch.setattr(incremental, "write_json_document", stop_before_recording)
-    with pytest.raises(RuntimeError, match="stopped"):
-        ratings.run(reviews([1, 2]))
-    monkeypatch.setattr(incremental, "write_json_document", write)
-    ratings.run(reviews([1, 2, 3]))
-    ratings.run(reviews([1, 2, 3]))
-    assert ratings.state().first()["n_reviews"] == 3
