@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow import map_rows, packed
@@ -35,9 +35,8 @@ COMMON_SHARE = 0.002
 RANDOM_PREFIX = 40
 RANDOM_SHARED = 4
 
-# Sets that share an element are compared in one task up to about this many
-# elements in all; larger groups are cut into blocks and compared block by block.
-BLOCK_ELEMENTS = 1_500_000
+# Sets that are compared in one task hold up to about this many elements in all.
+BLOCK_ELEMENTS = 500_000
 
 TOP_BIT = np.uint64(1 << 63)
 
@@ -165,14 +164,58 @@ class PrefixTree:
                 todo.extend((x, y, end, overlap) for x, y in zip(cuts[:-1], cuts[1:]))
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def hanging_together(members: DataFrame, block_elements: int) -> DataFrame:
+    """``doc_id, place`` of the documents that meet one another over any elements,
+    directly or through others, where all such documents fit into one task."""
+    near = components(members.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    near = stored(near.join(members.select(F.col("doc_id").alias("id"), "size").distinct(), "id"), "near")
+    fits = near.groupBy("component_id").agg(F.sum("size").alias("elements")).where(F.col("elements") <= block_elements)
+    return near.join(fits, "component_id").select(F.col("id").alias("doc_id"), F.xxhash64("component_id").alias("place"))
+
+
+def around_representatives(members: DataFrame, block_elements: int) -> DataFrame:
+    """``doc_id, place, low, high``: each document beside the representative it shares most with.
+
+    An element's smallest document represents those that show it. A representative
+    with many documents around it goes to several places, each document to one.
+    """
+    shared = members.where("doc_id <> least").groupBy("doc_id", "least").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    best = shared.groupBy("doc_id").agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("least"), F.first("size").alias("size"))
+    parts = best.groupBy("least").agg(F.ceil(F.sum("size") / block_elements).cast("long").alias("parts"))
+    around = best.join(parts, "least").select("doc_id", "least", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    centres = parts.select(F.col("least").alias("doc_id"), "least", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return around.unionByName(centres).select("doc_id", F.xxhash64("least").alias("place"), F.col("part").alias("low"), F.col("part").alias("high"))
+
+
+def between_groups(members: DataFrame, block_elements: int) -> DataFrame:
+    """``doc_id, place, low, high``: the documents of each element in pairs of blocks.
+
+    A group (``label``) of linked documents that fills a block has blocks of its
+    own, and no two of them meet. All smaller groups share blocks.
+    """
+    groups = members.groupBy("item", "label").agg(F.sum("size").alias("elements"))
+    kind = F.when(F.col("elements") >= block_elements, F.col("label"))
+    kinds = groups.withColumn("kind", kind).groupBy("item", "kind").agg(F.ceil(F.sum("elements") / block_elements).cast("long").alias("blocks"))
+    before = Window.partitionBy("item").orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
+    kinds = kinds.withColumn("start", F.coalesce(F.sum("blocks").over(before), F.lit(0)))
+    blocks = kinds.select("item", F.col("kind").alias("other_kind"), F.explode(F.sequence("start", F.col("start") + F.col("blocks") - 1)).alias("other"))
+    kinds = groups.withColumn("kind", kind).join(kinds.withColumnsRenamed({"item": "item_", "kind": "kind_"}),
+                                                 (F.col("item") == F.col("item_")) & F.col("kind").eqNullSafe(F.col("kind_")))
+    own = (members.join(kinds.select("item", "label", "kind", "blocks", "start"), ["item", "label"])
+           .select("doc_id", "item", "kind", (F.col("start") + F.pmod(F.xxhash64("doc_id"), "blocks")).alias("own")))
+    return (own.join(blocks, "item").where(F.col("kind").isNull() | ~F.col("kind").eqNullSafe(F.col("other_kind")))
+            .select("doc_id", F.col("item").alias("place"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elements: int = BLOCK_ELEMENTS) -> DataFrame:
     """Group documents whose sets of word n-grams are similar.
 
     Two documents are linked when their sets share at least ``percent`` percent
     of their union. Returns ``doc_id, n_shingles, component_id``: the set's
     size and the smallest ``doc_id`` that links reach. Documents without words
     or text have size 0 and stay alone. Rows without a ``doc_id`` are left out;
-    rows that repeat one are returned as often.
+    rows that repeat one are returned as often. ``block_elements`` bounds the
+    n-grams that one task compares, however many documents are similar.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     common = common_shingles(docs, n)
@@ -199,32 +242,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     firsts = shown.join(able.select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "item")
     # Elements that bring the same documents together do so once.
     groups = (firsts.groupBy("item")
-              .agg(F.count("*").alias("n"), F.sum("size").alias("elements"), F.min("doc_id").alias("least"),
-                   F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-              .where("n > 1").groupBy("n", "elements", "least", "who").agg(F.min("item").alias("item"))
-              .select("item", "least", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("long").alias("blocks")))
+              .agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+              .where("n > 1").groupBy("n", "least", "who").agg(F.min("item").alias("item")).select("item", "least"))
     members = stored(firsts.join(groups, "item"), "members")
-    # Documents that meet over several elements are compared in one place: all
-    # that hang together, unless that is more than one task should hold.
-    near = components(members.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-    near = stored(near.join(members.select(F.col("doc_id").alias("id"), "size").distinct(), "id"), "near")
-    small = (near.groupBy("component_id").agg(F.sum("size").alias("elements")).where(F.col("elements") <= BLOCK_ELEMENTS)
-             .select("component_id"))
-    together = (near.join(small, "component_id")
-                .select(F.col("id").alias("doc_id"), F.xxhash64("component_id").alias("item"), F.lit(1).cast("long").alias("blocks")))
-    apart = members.join(together, "doc_id", "left_anti").select("doc_id", "item", "blocks")
-    places = (together.unionByName(apart).groupBy("doc_id")
-              .agg(F.collect_list("item").alias("items"), F.collect_list("blocks").alias("blocks")))
 
     def spread(parts):
         for part in parts:
-            sets = shingle_sets([t for _, t, _, _ in part], n)
-            for (doc_id, _, items, blocks), elements in zip(part, sets):
+            sets = shingle_sets([t for _, t, *_ in part], n)
+            for (doc_id, _, places, lows, highs), elements in zip(part, sets):
                 data = in_order(elements, common).tobytes()
-                for item, count in zip(items, blocks):
-                    own = int(mix(np.array([doc_id], dtype=np.int64).view(np.uint64))[0] % np.uint64(count))
-                    for other in range(count):
-                        yield item, min(own, other), max(own, other), own, doc_id, data
+                for place, low, high in zip(places, lows, highs):
+                    yield place, low, high, doc_id, data
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
@@ -232,9 +260,28 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         found = list(packed(((ids[i], ids[j]) for i, j in tree.links(percent)), "a long, b long"))
         return pa.Table.from_batches(found, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    links = (map_rows(docs.join(places, "doc_id"), spread,
-                      "item long, low long, high long, own long, doc_id long, elements binary")
-             .groupBy("item", "low", "high").applyInArrow(compare, "a long, b long"))
+    def compared(places: DataFrame) -> DataFrame:
+        """Links between documents that share a place and block."""
+        of_each = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "low", "high")).alias("p"))
+        of_each = of_each.select("doc_id", *[F.col(f"p.{c}").alias(c) for c in ("place", "low", "high")])
+        sent = map_rows(docs.join(of_each, "doc_id"), spread, "place long, low long, high long, doc_id long, elements binary")
+        return stored(sent.groupBy("place", "low", "high").applyInArrow(compare, "a long, b long"), "links")
+
+    # Most documents meet few others and are compared in one place. Where more
+    # hang together than a task should hold, each is first compared with a
+    # representative and what else is near that. Only where documents that meet
+    # are not linked by then are they compared block by block.
+    one_block = [F.lit(0).cast("long").alias(c) for c in ("low", "high")]
+    together = hanging_together(members, block_elements)
+    links = compared(together.select("doc_id", "place", *one_block))
+    apart = stored(members.join(together, "doc_id", "left_anti"), "apart")
+    if not apart.isEmpty():
+        first_links = compared(around_representatives(apart, block_elements))
+        linked = components(first_links).select(F.col("id").alias("doc_id"), "component_id")
+        labelled = apart.join(linked, "doc_id", "left").select(*apart.columns, F.coalesce("component_id", "doc_id").alias("label"))
+        unsettled = labelled.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        rest = stored(labelled.join(unsettled.select("item"), "item", "left_semi"), "rest")
+        links = links.unionByName(first_links).unionByName(compared(between_groups(rest, block_elements)))
     reached = components(links).withColumnRenamed("id", "class_id")
     classes = (classes.withColumnRenamed("doc_id", "class_id").join(reached, "class_id", "left")
                .select(*same, F.coalesce("component_id", "class_id").alias("component_id")))

@@ -46,7 +46,8 @@ def split(text):
     return (text or "").encode().split()
 
 
-def test_similar_documents(docs, texts):
+@pytest.mark.parametrize("block_elements", [ngram_join.BLOCK_ELEMENTS, 900, 100])
+def test_similar_documents(docs, texts, block_elements):
     sets = {}
     for i, t in texts.items():
         w = [x.decode().translate(str.maketrans("A", "a")).lower() for x in split(t)]
@@ -60,7 +61,29 @@ def test_similar_documents(docs, texts):
                     root[i] = min(root[i], root[j])
         if all(root[root[i]] == root[i] for i in root):
             break
-    assert by_id(ngram_join.similar_documents(docs)) == {i: (len(s), root[i]) for i, s in sets.items()}
+    found = by_id(ngram_join.similar_documents(docs, block_elements=block_elements))
+    assert found == {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_large_groups_are_sent_once(spark):
+    """Made-up near copies of one text, and some that only a chain of others links to it."""
+    rng = random.Random(12)
+    text = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(120)]
+    rows = []
+    for i in range(600):
+        words = list(text)
+        words[rng.randrange(120)] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    for i in range(40):  # ever longer ends differ
+        rows.append((600 + i, " ".join(text[:120 - 2 * i] + [f"z{k}" for k in range(2 * i)])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r[1] for r in by_id(ngram_join.similar_documents(df, block_elements=5000)).values()} == {0}
+    members = spark.createDataFrame([(i, 116, item, 0) for i in range(600) for item in range(20)], "doc_id long, size long, item long, least long")
+    placed = ngram_join.around_representatives(members, 5000)
+    assert placed.count() == 599 + 14 and placed.groupBy("place", "low").count().where("count > 70").count() == 0
+    # All but two are linked: the others need not meet again.
+    labelled = members.where("item = 0").selectExpr("*", "if(doc_id < 598, 0, doc_id) AS label")
+    assert ngram_join.between_groups(labelled, 5000).count() == 598 + 2 * 15
 
 
 def test_without_repeats(docs, texts):
