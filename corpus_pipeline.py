@@ -34,8 +34,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that occur earlier in the corpus."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = without_repeats(docs, keep_layout=True, others=others).withColumn("n_chars", F.char_length("text").cast("long"))
+    others = [f for f in docs.schema.fields if f.name not in ("doc_id", "text", "n_chars")]
+    typed = {f.name: f"{f.name} {f.dataType.simpleString()}" for f in others if f.dataType.simpleString() != "string"}
+    # Columns pass through as strings.
+    plain = docs.withColumns({c: F.to_json(F.struct(c)) for c in typed})
+    kept = without_repeats(plain, keep_layout=True, others=[f.name for f in others])
+    kept = kept.withColumns({c: F.from_json(c, schema)[c] for c, schema in typed.items()} | {"n_chars": F.char_length("text").cast("long")})
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
@@ -44,10 +48,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     benchmark = read(spark, data_dir, "benchmark", "item_id", "text")
     found = benchmark_overlaps(docs, benchmark)
     kept = docs.where("doc_id is not null").join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    # Rows without an id are told apart by a number of their own.
-    unnamed = stored(docs.where("doc_id is null").withColumn("row", F.monotonically_increasing_id()), "unnamed")
-    found = benchmark_overlaps(unnamed.select(F.col("row").alias("doc_id"), "text"), benchmark)
-    return kept.unionByName(unnamed.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns))
+    # Rows without an id are told apart by a number of their own, under a name that no column has.
+    row = "_".join(["row", *docs.columns])
+    unnamed = stored(docs.where("doc_id is null").withColumn(row, F.monotonically_increasing_id()), "unnamed")
+    found = benchmark_overlaps(unnamed.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    return kept.unionByName(unnamed.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
