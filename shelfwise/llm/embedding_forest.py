@@ -1,7 +1,6 @@
 """Near-duplicate vectors, found by comparing the vectors of common places.
 
-Up to some ten thousand vectors share one place, where all pairs are compared.
-Larger tables are dealt out first. Dense groups get a place of their own, which
+Vectors are dealt out to places first. Dense groups get a place of their own, which
 also takes in all vectors that a member could be near to, so none of their links
 is lost. The other vectors go through a forest of random projection trees: a
 tree halves them again and again by their place along a random direction, and
@@ -27,8 +26,6 @@ from shelfwise.llm.arrow import map_rows, packed
 from shelfwise.llm.components import components
 from shelfwise.llm.storage import read, stored
 
-# Up to so many vectors, comparing all pairs costs no more than a forest.
-TOGETHER = 100_000
 TREES = 6
 LEAF = 2000  # vectors that are not split any further
 # Vectors go to both sides of a cut if they are nearer to it than this part of
@@ -68,13 +65,9 @@ def leaves(node: tuple | int, vectors: np.ndarray, rows: np.ndarray) -> Iterator
 class Places:
     """Where vectors of one length meet: dense groups first, then the leaves of all trees."""
 
-    def __init__(self, sample: np.ndarray, total: int, dims: int, threshold: float, together: int = TOGETHER):
-        self.threshold, self.count = threshold, 0
-        self.centres, self.trees = np.empty((0, dims)), []
+    def __init__(self, sample: np.ndarray, total: int, dims: int, threshold: float):
+        self.threshold = threshold
         block = max(1, min(BLOCK, BLOCK_NUMBERS // dims))
-        if total <= together:
-            self.trees, self.blocks = [self._leaf()], [-(-total // block)]
-            return
         self.scale = total / len(sample)
         self.centres = self._dense(sample)
         self.count = len(self.centres)
@@ -185,16 +178,15 @@ def neighbours(vectors: np.ndarray, copies: np.ndarray, home: np.ndarray, earlie
     return counts.astype(np.int64), label
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, together: int = TOGETHER) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link vectors (``vec_id, embedding``) that point in nearly the same direction.
 
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id that links reach) and ``kept``
     (true for that smallest one). Vectors that are null, zero or hold null or
     non-finite numbers link with nothing. Equal vectors count once in the
-    search, and vectors of each length have a search of their own. Up to
-    ``together`` vectors of a length, all pairs are compared. Rows without a
-    ``vec_id`` are left out.
+    search, and vectors of each length have a search of their own. Rows without
+    a ``vec_id`` are left out.
     """
     def describe(parts):
         for part in parts:
@@ -209,11 +201,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, together: int = TO
                 .dropDuplicates(["vec_id"]))
     places = {}
     for dims, total in distinct.groupBy("dims").agg(F.count("*").alias("n")).collect():
-        sample = []
-        if total > together:
-            some = distinct.where(F.col("dims") == dims).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
-            sample = [np.frombuffer(r["vector"]) for r in some.select("vector").collect()]
-        places[dims] = Places(np.array(sample), total, dims, threshold, together)
+        some = distinct.where(F.col("dims") == dims).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
+        sample = np.array([np.frombuffer(r["vector"]) for r in some.select("vector").collect()])
+        places[dims] = Places(sample, total, dims, threshold)
 
     def route(parts):
         for part in parts:

@@ -16,7 +16,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     """``doc_id, text, label`` of at most ``size`` documents that may be learnt from.
 
     The documents are chosen by a hash of their id, so the sample is the same
-    on every run. Only their ids and labels are broadcast, at most ``size``
+    on every run. If ``labels`` holds a document twice, one of its labels is
+    taken; any that contradict each other leave the choice open. Only their ids and labels are broadcast, at most ``size``
     rows; texts do not move.
     """
     usable = (labels.select("doc_id", F.col(label).alias("label"))

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ from shelfwise.session import work_dir
 
 SHARD_TOKENS = 1 << 20
 END_ID = 1
-SHARD = ("first_doc long, last_doc long, n_tokens long, payload binary, doc_ids binary, "
-         "levels array<int>, bits binary, fingerprints binary, places binary, lengths binary")
+SHARD = ("shard long, first_doc long, last_doc long, n_tokens long, payload binary, doc_ids binary, "
+         "levels array<int>, bits binary, before binary, fingerprints binary, places binary, lengths binary")
 
 # Encodings of words met before are kept, up to this many of them.
 CACHED_WORDS = 400_000
@@ -121,8 +122,8 @@ def _keys(doc_ids: np.ndarray, copies: np.ndarray) -> np.ndarray:
     return mix(doc_ids.astype(np.int64).view(np.uint64) + copies.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-def perfect_hash(keys: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Level sizes and bits of a minimal perfect hash of distinct keys.
+def perfect_hash(keys: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """A minimal perfect hash of distinct keys: level sizes, bits in words of 64, and bits set before each word.
 
     Each level sets the bit of every key that has its place to itself and
     passes the others on. A key's slot is the number of bits set before its own.
@@ -135,39 +136,44 @@ def perfect_hash(keys: np.ndarray) -> tuple[list[int], np.ndarray]:
         sizes.append(size)
         levels.append(alone)
         keys = keys[~alone[at]]
-    return sizes, np.concatenate(levels) if levels else np.empty(0, dtype=bool)
+    packed = np.packbits(np.concatenate(levels), bitorder="little").tobytes() if levels else b""
+    words = np.frombuffer(packed.ljust(-(-len(packed) // 8) * 8, b"\0"), dtype="<u8")
+    counts = np.bitwise_count(words).astype("<i4")
+    return sizes, words, np.cumsum(counts, dtype="<i4") - counts
 
 
-def slots(keys: np.ndarray, sizes: list[int], bits: np.ndarray) -> np.ndarray:
-    """The slot of each key; -1 for some of the keys that were never stored."""
-    before = np.cumsum(bits) - 1
+def slots(keys: np.ndarray, sizes: list[int], words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The slot of each key; -1 for some of the keys that were never stored.
+
+    Looks at one word for each level, however many keys are stored.
+    """
     found, start = np.full(len(keys), -1), 0
     for level, size in enumerate(sizes):
-        at = start + (mix(keys + np.uint64(level)) % np.uint64(size)).astype(np.int64)
-        here = (found < 0) & bits[at]
-        found[here] = before[at[here]]
+        at = np.uint64(start) + mix(keys + np.uint64(level)) % np.uint64(size)
+        word, bit = (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
+        here = (found < 0) & (words[word] & bit != 0)
+        found[here] = before[word[here]] + np.bitwise_count(words[word[here]] & (bit[here] - np.uint64(1)))
         start += size
     return found
 
 
-def _shard(doc_ids: list[int], copies: list[int], encoded: list[bytes]) -> tuple:
+def _shard(number: int, doc_ids: list[int], copies: list[int], encoded: list[bytes]) -> tuple:
     ids = np.asarray(doc_ids, dtype="<i8")
     keys = _keys(ids, np.asarray(copies))
-    sizes, bits = perfect_hash(keys)
-    slot = slots(keys, sizes, bits)
+    sizes, words, before = perfect_hash(keys)
+    slot = slots(keys, sizes, words, before)
     lengths = np.asarray([len(e) // 2 for e in encoded], dtype="<i8")
     by_slot = np.argsort(slot)
     places = np.cumsum(lengths) - lengths
-    return (doc_ids[0], doc_ids[-1], int(lengths.sum()), b"".join(encoded), ids.tobytes(), sizes,
-            np.packbits(bits).tobytes(), (keys[by_slot] >> np.uint64(32)).astype("<u4").tobytes(),
+    return (number, doc_ids[0], doc_ids[-1], int(lengths.sum()), b"".join(encoded), ids.tobytes(), sizes,
+            words.tobytes(), before.tobytes(), (keys[by_slot] >> np.uint64(32)).astype("<u4").tobytes(),
             places[by_slot].astype("<i8").tobytes(), lengths[by_slot].tobytes())
 
 
 def look_up(shard, doc_ids: np.ndarray, copies: np.ndarray | None = None) -> list[np.ndarray | None]:
     """Ids of the documents asked for, None for those not in the shard."""
-    bits = np.unpackbits(np.frombuffer(shard["bits"], dtype=np.uint8))[:sum(shard["levels"])].astype(bool)
     keys = _keys(doc_ids, np.zeros(len(doc_ids)) if copies is None else copies)
-    slot = slots(keys, shard["levels"], bits)
+    slot = slots(keys, shard["levels"], np.frombuffer(shard["bits"], dtype="<u8"), np.frombuffer(shard["before"], dtype="<i4"))
     payload = np.frombuffer(shard["payload"], dtype="<u2")
     fingerprints = np.frombuffer(shard["fingerprints"], dtype="<u4")
     places, lengths = (np.frombuffer(shard[c], dtype="<i8") for c in ("places", "lengths"))
@@ -175,7 +181,7 @@ def look_up(shard, doc_ids: np.ndarray, copies: np.ndarray | None = None) -> lis
     return [payload[places[s]:places[s] + lengths[s]] if ok else None for s, ok in zip(slot, known)]
 
 
-def write_shards(docs: DataFrame, path: str, tokenizer_path: str | None = None) -> None:
+def write_shards(docs: DataFrame, path: str, tokenizer_path: str | None = None, shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode every whole text, end it with id 1 and write shards to ``path``.
 
     Documents are stored in ascending ``doc_id`` order. A null or empty text
@@ -189,10 +195,12 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str | None = None)
 
     def rows(parts: Iterator[list[tuple]]) -> Iterator[tuple]:
         ids, copies, encoded, size, last = [], [], [], 0, None
+        number = TaskContext.get().partitionId() << 32  # numbers ascend with doc_id
         for part in parts:
             for (doc_id, _), tokens in zip(part, encode_texts([t for _, t in part], definition)):
-                if ids and size >= SHARD_TOKENS:
-                    yield _shard(ids, copies, encoded)
+                if ids and size >= shard_tokens:
+                    yield _shard(number, ids, copies, encoded)
+                    number += 1
                     ids, copies, encoded, size, last = [], [], [], 0, None
                 last = (doc_id, last[1] + 1) if last and last[0] == doc_id else (doc_id, 0)
                 ids.append(doc_id)
@@ -200,7 +208,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str | None = None)
                 encoded.append(tokens + end)
                 size += len(tokens) // 2 + 1
         if ids:
-            yield _shard(ids, copies, encoded)
+            yield _shard(number, ids, copies, encoded)
 
     ordered = (docs.select("doc_id", "text").where("doc_id is not null")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
@@ -211,7 +219,7 @@ def read_documents(spark: SparkSession, path: str, doc_ids: Iterable[int]) -> Da
     """``doc_id, ids`` of a few documents, reading only the shards that hold them."""
     wanted = sorted(set(doc_ids))
     holds = reduce(lambda a, b: a | b, [(F.col("first_doc") <= k) & (F.col("last_doc") >= k) for k in wanted], F.lit(False))
-    columns = ["payload", "levels", "bits", "fingerprints", "places", "lengths"]
+    columns = ["payload", "levels", "bits", "before", "fingerprints", "places", "lengths"]
 
     def rows(parts):
         for part in parts:
@@ -231,25 +239,25 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     shards = spark.read.parquet(path)
     # One row per shard: a few bytes for every million ids.
-    before = Window.orderBy("first_doc", "last_doc", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (shards.select("first_doc", "last_doc", F.crc32("fingerprints").alias("shard"), "n_tokens")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (shards.select("shard", "n_tokens")
               .withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).drop("n_tokens"))
-    columns = ["payload", "levels", "bits", "fingerprints", "places", "lengths"]
+    columns = ["payload", "levels", "bits", "before", "fingerprints", "places", "lengths"]
 
     def rows(parts):
         for part in parts:
-            for first, last, shard, doc_ids, *values in part:
+            for shard, doc_ids, *values in part:
                 ids = np.frombuffer(doc_ids, dtype="<i8")
                 repeat = np.concatenate([[False], ids[1:] == ids[:-1]])
                 copies = np.arange(len(ids)) - np.maximum.accumulate(np.where(repeat, 0, np.arange(len(ids))))
                 start = 0
                 for doc_id, found in zip(ids.tolist(), look_up(dict(zip(columns, values)), ids, copies)):
-                    yield first, last, shard, start, doc_id, len(found), zlib.crc32(found.astype("<u4").tobytes())
+                    yield shard, start, doc_id, len(found), zlib.crc32(found.astype("<u4").tobytes())
                     start += len(found)
 
-    found = map_rows(shards.select("first_doc", "last_doc", F.crc32("fingerprints").alias("shard"), "doc_ids", *columns), rows,
-                     "first_doc long, last_doc long, shard long, place long, doc_id long, n_tokens long, ids_crc32 long", at_once=1)
-    return (found.join(starts, ["first_doc", "last_doc", "shard"])
+    found = map_rows(shards.select("shard", "doc_ids", *columns), rows,
+                     "shard long, place long, doc_id long, n_tokens long, ids_crc32 long", at_once=1)
+    return (found.join(starts, "shard")
             .select("doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids_crc32"))
 
 

@@ -125,6 +125,10 @@ def test_token_shards(spark, docs, texts, tmp_path):
         start += len(ids)
     some = by_id(token_shards.read_documents(spark, path, [3, 100, 5000]))
     assert set(some) == {3, 100} and some[100] == ([1],)
+    # Equal rows that fill a shard each stay two rows.
+    same = spark.createDataFrame([(7, "one two three")] * 2 + [(8, None)], "doc_id long, text string")
+    token_shards.write_shards(same, str(tmp_path / "small"), shard_tokens=3)
+    assert sorted((r.doc_id, r.start) for r in token_shards.scan_documents(spark, str(tmp_path / "small")).collect()) == [(7, 0), (7, 4), (8, 8)]
 
 
 def test_words_are_encoded_as_whole_texts_are():
@@ -184,14 +188,13 @@ def all_pairs(x):
     return ((u @ u.T >= 0.95).sum(axis=1) - 1).tolist()
 
 
-@pytest.mark.parametrize("together", [embedding_forest.TOGETHER, 1000])
-def test_links_within_a_dense_group(spark, together):
+def test_links_within_a_dense_group(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((9000, 64))
     x[:5000] = x[0] + 0.2 * rng.standard_normal((5000, 64))  # different vectors, most of them near one another
     x[5000:5300] = x[6000:6300] + 0.2 * rng.standard_normal((300, 64))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
-    found = by_id(embedding_forest.near_vectors(rows, together=together))
+    found = by_id(embedding_forest.near_vectors(rows))
     assert [found[i][0] for i in range(len(x))] == all_pairs(x)
     assert {found[i][1] for i in range(5000)} == {0}
 
@@ -212,8 +215,9 @@ def test_corpus_stages_with_repeated_rows_and_null_ids(spark, tmp_path):
     # Made-up documents: three equal rows, two without an id, one of them with a benchmark item.
     rng = random.Random(9)
     one, two, three, item = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n)) for n in (60, 50, 40, 20))
-    rows = [(1, one, "en", "web", 359)] * 3 + [(2, two, "en", None, 299), (None, three, None, "web", 239), (None, f"{three} {item}", "en", "web", 359)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    rows = [(1, one, "en", "web", 359, 5)] * 3 + [(2, two, "en", None, 299, None), (None, three, None, "web", 239, 6),
+                                                  (None, f"{three} {item}", "en", "web", 359, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, row int")
     spark.createDataFrame([(5, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     left = {"near duplicates": [rows[0], *rows[3:]], "repeated passages": [rows[0], *rows[3:]], "benchmark passages": [rows[0], *rows[3:5]]}
     for name, stage in corpus_pipeline.STAGES[1:4]:
@@ -245,6 +249,9 @@ def test_classifiers_on_held_out_documents(spark):
         words += ["idiot", "scum"] * toxic + words[:1] * 80 * (1 - good)
         rows.append((i, " ".join(words), lang))
         labels.append((i, good, toxic))
+    # Clean texts in a row stay clean, however long; toxic ones stay toxic.
+    clean, bad = (" ".join(t for i, t, _ in rows if (i % 5 == 0) == toxic) for toxic in (False, True))
+    rows += [(2000, clean * 10, "xx"), (2001, bad * 3, "xx")]
     rows += [(1000, None, None), (1001, "", "xx"), (1002, "123 !", "yy")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
@@ -253,6 +260,8 @@ def test_classifiers_on_held_out_documents(spark):
     language = by_id(language_id.languages_of(docs))
     held = [i for i in range(800) if zlib.crc32(str(i).encode()) % 4 == 2]
     assert all(toxic[i][0] and (toxic[i][1] >= 0.3) == (i % 5 == 0) for i in held)
+    assert toxic[2000][1] < 0.1 and toxic[2001][1] > 0.5
+    assert {r.doc_id for r in toxicity.without_toxic(docs.where("doc_id >= 1000"), labels).collect()} == {1000, 1001, 1002, 2000}
     assert all((good[i][1] >= 0.7) == (i % 3 > 0) for i in held)
     assert all(language[i][1] == ("xx", "yy")[i % 2] for i in held)
     assert [language[i][1] for i in (1000, 1001, 1002)] == ["und"] * 3
