@@ -27,16 +27,21 @@ from shelfwise.llm.words import hashed_words, mix, ngram_hashes
 # set size of them exist, whatever the size of the corpus.
 COMMON_SHARE = 0.002
 
+# Sets show so many more of their first elements than could differ that similar
+# ones must have this many in common. A shared passage alone seldom reaches it.
+SHARED = 20
 # The order among uncommon n-grams is that of their hashes, so it is random.
 # Sets that are similar by 0.8 and hold at most 30 % common n-grams share at
-# least 0.6 of the others. Fewer than 4 of the first 40 elements are then shared
-# by one such pair in about 10 ** 11, so that many are shown and asked for. Other
-# sets show as many elements as could differ, and one of them must be shared.
-RANDOM_PREFIX = 40
-RANDOM_SHARED = 4
+# least 0.6 of the others. Fewer than 20 of the first 80 elements are then shared
+# by one such pair in about 10 ** 10, so larger sets need not show more.
+RANDOM_PREFIX = 80
 
 # Sets that are compared in one task hold up to about this many elements in all.
-BLOCK_ELEMENTS = 500_000
+BLOCK_ELEMENTS = 1_000_000
+# Larger sets of documents that hang together are compared as a whole while they
+# fill at most so many blocks, which is how often each is sent; beyond that, only
+# those that show a common element are brought together.
+WHOLE_BLOCKS = 20
 
 TOP_BIT = np.uint64(1 << 63)
 
@@ -63,10 +68,12 @@ def in_order(items: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 def prefix_length(size: int, n_common: int, percent: int) -> tuple[int, int]:
     """How many first elements a set must show to meet every similar set, and
-    how many of them it shares with others if there is any."""
-    exact = size - -(-size * percent // 100) + 1
+    how many of them it shares with any such set."""
+    least_overlap = -(-size * percent // 100)
+    shared = min(SHARED, least_overlap)
+    exact = size - least_overlap + shared
     mostly_own = 10 * n_common <= 3 * size
-    return (RANDOM_PREFIX, RANDOM_SHARED) if mostly_own and exact > RANDOM_PREFIX else (exact, 1)
+    return (RANDOM_PREFIX if mostly_own else exact, shared) if exact > RANDOM_PREFIX else (exact, shared)
 
 
 def common_shingles(docs: DataFrame, n: int, share: float = COMMON_SHARE) -> np.ndarray:
@@ -164,31 +171,49 @@ class PrefixTree:
                 todo.extend((x, y, end, overlap) for x, y in zip(cuts[:-1], cuts[1:]))
 
 
-def hanging_together(members: DataFrame, block_elements: int) -> DataFrame:
-    """``doc_id, place`` of the documents that meet one another over any elements,
-    directly or through others, where all such documents fit into one task."""
+def hanging_together(members: DataFrame) -> DataFrame:
+    """``doc_id, size, place, elements``: one place for all documents that meet one
+    another over any elements, directly or through others, and its size in all."""
     near = components(members.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-    near = stored(near.join(members.select(F.col("doc_id").alias("id"), "size").distinct(), "id"), "near")
-    fits = near.groupBy("component_id").agg(F.sum("size").alias("elements")).where(F.col("elements") <= block_elements)
-    return near.join(fits, "component_id").select(F.col("id").alias("doc_id"), F.xxhash64("component_id").alias("place"))
+    near = near.select(F.col("id").alias("doc_id"), F.xxhash64("component_id").alias("place"))
+    near = stored(near.join(members.select("doc_id", "size").distinct(), "doc_id"), "near")
+    return near.join(near.groupBy("place").agg(F.sum("size").alias("elements")), "place")
 
 
-def around_representatives(members: DataFrame, block_elements: int) -> DataFrame:
-    """``doc_id, place, low, high``: each document beside the representative it shares most with.
+def beside_alike(members: DataFrame, block_elements: int) -> DataFrame:
+    """``doc_id, place, low, high``: each document in one place, most similar ones in the same.
 
-    An element's smallest document represents those that show it. A representative
-    with many documents around it goes to several places, each document to one.
+    The place is the element whose hash is smallest. If the documents there are
+    too many for one task, they are dealt out, and the first of them goes along
+    with each part to represent the others.
     """
-    shared = members.where("doc_id <> least").groupBy("doc_id", "least").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    best = shared.groupBy("doc_id").agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("least"), F.first("size").alias("size"))
-    parts = best.groupBy("least").agg(F.ceil(F.sum("size") / block_elements).cast("long").alias("parts"))
-    around = best.join(parts, "least").select("doc_id", "least", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-    centres = parts.select(F.col("least").alias("doc_id"), "least", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    return around.unionByName(centres).select("doc_id", F.xxhash64("least").alias("place"), F.col("part").alias("low"), F.col("part").alias("high"))
+    best = members.groupBy("doc_id").agg(F.min_by("item", F.xxhash64("item")).alias("place"), F.first("size").alias("size"))
+    parts = (best.groupBy("place").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.ceil(F.sum("size") / block_elements).cast("long").alias("parts"))
+             .where("n > 1"))
+    dealt = best.join(parts, "place").select("doc_id", "place", F.pmod(F.xxhash64("doc_id"), "parts").alias("low"))
+    firsts = parts.select(F.col("first").alias("doc_id"), "place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("low"))
+    return dealt.unionByName(firsts).distinct().withColumn("high", F.col("low"))
+
+
+def unsettled(members: DataFrame, links: DataFrame, rounds: int = 3) -> DataFrame:
+    """The members that may still be similar to a document they are not linked with.
+
+    Such a document shares ``least_shared`` elements. Each round leaves out
+    elements that only linked documents show, and documents left with too few.
+    ``label`` is the smallest linked document.
+    """
+    linked = components(links).select(F.col("id").alias("doc_id"), "component_id")
+    left = members.join(linked, "doc_id", "left").select(*members.columns, F.coalesce("component_id", "doc_id").alias("label"))
+    for _ in range(rounds):
+        mixed = left.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        left = left.join(mixed.select("item"), "item", "left_semi")
+        able = left.groupBy("doc_id").agg(F.sum("times").alias("n"), F.first("least_shared").alias("least")).where("n >= least")
+        left = stored(left.join(able.select("doc_id"), "doc_id", "left_semi"), "unsettled")
+    return left
 
 
 def between_groups(members: DataFrame, block_elements: int) -> DataFrame:
-    """``doc_id, place, low, high``: the documents of each element in pairs of blocks.
+    """``doc_id, place, low, high``: the documents of each ``item`` in pairs of blocks.
 
     A group (``label``) of linked documents that fills a block has blocks of its
     own, and no two of them meet. All smaller groups share blocks.
@@ -239,11 +264,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
     elsewhere = firsts.groupBy("item").count().where("count > 1").select("item")
     shown = stored(firsts.join(elsewhere, "item", "left_semi"), "shown")
     able = shown.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("least_shared").alias("least")).where("n >= least")
-    firsts = shown.join(able.select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "item")
+    firsts = shown.join(able.select("doc_id"), "doc_id", "left_semi")
     # Elements that bring the same documents together do so once.
     groups = (firsts.groupBy("item")
               .agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-              .where("n > 1").groupBy("n", "least", "who").agg(F.min("item").alias("item")).select("item", "least"))
+              .where("n > 1").groupBy("n", "least", "who").agg(F.min("item").alias("item"), F.count("*").alias("times"))
+              .select("item", "least", "times"))
     members = stored(firsts.join(groups, "item"), "members")
 
     def spread(parts):
@@ -268,20 +294,22 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
         return stored(sent.groupBy("place", "low", "high").applyInArrow(compare, "a long, b long"), "links")
 
     # Most documents meet few others and are compared in one place. Where more
-    # hang together than a task should hold, each is first compared with a
-    # representative and what else is near that. Only where documents that meet
-    # are not linked by then are they compared block by block.
+    # hang together than one task should hold, they are first compared in places
+    # where nearly all that are similar meet. Those that are not settled by then
+    # are compared block by block.
     one_block = [F.lit(0).cast("long").alias(c) for c in ("low", "high")]
-    together = hanging_together(members, block_elements)
-    links = compared(together.select("doc_id", "place", *one_block))
-    apart = stored(members.join(together, "doc_id", "left_anti"), "apart")
+    near = hanging_together(members)
+    fits = F.col("elements") <= block_elements
+    links = compared(near.where(fits).select("doc_id", "place", *one_block))
+    apart = stored(members.join(near.where(~fits).select("doc_id"), "doc_id", "left_semi"), "apart")
     if not apart.isEmpty():
-        first_links = compared(around_representatives(apart, block_elements))
-        linked = components(first_links).select(F.col("id").alias("doc_id"), "component_id")
-        labelled = apart.join(linked, "doc_id", "left").select(*apart.columns, F.coalesce("component_id", "doc_id").alias("label"))
-        unsettled = labelled.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        rest = stored(labelled.join(unsettled.select("item"), "item", "left_semi"), "rest")
-        links = links.unionByName(first_links).unionByName(compared(between_groups(rest, block_elements)))
+        first_links = compared(beside_alike(apart, block_elements))
+        rest = unsettled(apart, first_links)
+        near = hanging_together(rest).join(rest.select("doc_id", "label").distinct(), "doc_id")
+        whole = F.col("elements") <= WHOLE_BLOCKS * block_elements
+        by_element = rest.join(near.where(~whole).select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "label", "item")
+        blocks = between_groups(near.where(whole).select("doc_id", "size", "label", F.col("place").alias("item")).unionByName(by_element), block_elements)
+        links = links.unionByName(first_links).unionByName(compared(blocks))
     reached = components(links).withColumnRenamed("id", "class_id")
     classes = (classes.withColumnRenamed("doc_id", "class_id").join(reached, "class_id", "left")
                .select(*same, F.coalesce("component_id", "class_id").alias("component_id")))

@@ -46,7 +46,7 @@ def split(text):
     return (text or "").encode().split()
 
 
-@pytest.mark.parametrize("block_elements", [ngram_join.BLOCK_ELEMENTS, 900, 100])
+@pytest.mark.parametrize("block_elements", [ngram_join.BLOCK_ELEMENTS, 900, 30])
 def test_similar_documents(docs, texts, block_elements):
     sets = {}
     for i, t in texts.items():
@@ -78,9 +78,10 @@ def test_large_groups_are_sent_once(spark):
         rows.append((600 + i, " ".join(text[:120 - 2 * i] + [f"z{k}" for k in range(2 * i)])))
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r[1] for r in by_id(ngram_join.similar_documents(df, block_elements=5000)).values()} == {0}
-    members = spark.createDataFrame([(i, 116, item, 0) for i in range(600) for item in range(20)], "doc_id long, size long, item long, least long")
-    placed = ngram_join.around_representatives(members, 5000)
-    assert placed.count() == 599 + 14 and placed.groupBy("place", "low").count().where("count > 70").count() == 0
+    members = spark.createDataFrame([(i, 116, item, 0, 1) for i in range(600) for item in range(20)],
+                                    "doc_id long, size long, item long, least long, times long")
+    placed = ngram_join.beside_alike(members, 5000)
+    assert placed.count() == 600 + 14 - 1 and placed.groupBy("place", "low").count().where("count > 70").count() == 0
     # All but two are linked: the others need not meet again.
     labelled = members.where("item = 0").selectExpr("*", "if(doc_id < 598, 0, doc_id) AS label")
     assert ngram_join.between_groups(labelled, 5000).count() == 598 + 2 * 15
