@@ -29,12 +29,12 @@ COMMON_SHARE = 0.002
 
 # Sets show so many more of their first elements than could differ that similar
 # ones must have this many in common. A shared passage alone seldom reaches it.
-SHARED = 20
+SHARED = 14
 # The order among uncommon n-grams is that of their hashes, so it is random.
 # Sets that are similar by 0.8 and hold at most 30 % common n-grams share at
-# least 0.6 of the others. Fewer than 20 of the first 80 elements are then shared
+# least 0.6 of the others. Fewer than 14 of the first 64 elements are then shared
 # by one such pair in about 10 ** 10, so larger sets need not show more.
-RANDOM_PREFIX = 80
+RANDOM_PREFIX = 64
 
 # Sets that are compared in one task hold up to about this many elements in all.
 BLOCK_ELEMENTS = 1_000_000
@@ -259,12 +259,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
     same = ["size", "sum1", "sum2"]
     # Equal sets count once from here on, under their smallest document.
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    firsts = (filled.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-              .select("doc_id", "size", "least_shared", F.explode("prefix").alias("item")))
-    elsewhere = firsts.groupBy("item").count().where("count > 1").select("item")
-    shown = stored(firsts.join(elsewhere, "item", "left_semi"), "shown")
-    able = shown.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("least_shared").alias("least")).where("n >= least")
-    firsts = shown.join(able.select("doc_id"), "doc_id", "left_semi")
+    described_once = filled.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Elements move once, with nothing but their document; most are found in no other.
+    in_all = F.count("*").over(Window.partitionBy("item"))
+    shown = stored(described_once.select("doc_id", F.explode("prefix").alias("item")).withColumn("n", in_all)
+                   .where("n > 1").drop("n"), "shown")
+    able = (shown.groupBy("doc_id").agg(F.count("*").alias("n")).join(filled.select("doc_id", "size", "least_shared").distinct(), "doc_id")
+            .where("n >= least_shared").drop("n"))
+    firsts = shown.join(able, "doc_id")
     # Elements that bring the same documents together do so once.
     groups = (firsts.groupBy("item")
               .agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
