@@ -273,6 +273,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
               .where("n > 1").groupBy("n", "least", "who").agg(F.min("item").alias("item"), F.count("*").alias("times"))
               .select("item", "least", "times"))
     members = stored(firsts.join(groups, "item"), "members")
+    # Texts that meet others move here once; the comparisons below read these alone.
+    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     def spread(parts):
         for part in parts:
@@ -292,7 +294,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
         """Links between documents that share a place and block."""
         of_each = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "low", "high")).alias("p"))
         of_each = of_each.select("doc_id", *[F.col(f"p.{c}").alias(c) for c in ("place", "low", "high")])
-        sent = map_rows(docs.join(of_each, "doc_id"), spread, "place long, low long, high long, doc_id long, elements binary")
+        sent = map_rows(texts.join(of_each, "doc_id"), spread, "place long, low long, high long, doc_id long, elements binary")
         return stored(sent.groupBy("place", "low", "high").applyInArrow(compare, "a long, b long"), "links")
 
     # Most documents meet few others and are compared in one place. Where more
