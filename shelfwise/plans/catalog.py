@@ -14,6 +14,7 @@ from shelfwise.functions.columns import nested_first
 from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import integrity as I
+from shelfwise.operators import links as L
 from shelfwise.operators.profile import missing_profile
 from shelfwise.operators.stats import (approx_quantile, centred, column_summary, exact_median, join_null_safe,
                                        moment_sums, pearson_from_sums)
@@ -379,3 +380,15 @@ def unreferenced_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows (all columns) whose asin names no catalogue product."""
     return I.orphan_rows(tables.reviews(spark, data_dir), tables.products(spark, data_dir).select("asin"))
+
+
+def related_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the related-product links of the whole catalogue lead shoppers to each product."""
+    products = tables.products(spark, data_dir)
+    return L.link_rank(products.select("asin"), L.catalog_links(products))
+
+
+def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products without a super-category and the one most common among their related products."""
+    products = tables.products(spark, data_dir)
+    return L.spread_categories(C.flatten_catalog(products).select("asin", "category"), L.catalog_links(products))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import nested_first, usable, utc_date_from_timestamp
 from shelfwise.operators import changes as CH
+from shelfwise.plans.catalog import enrichment_tables
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
+from shelfwise.sources.sinks import write_table
 from shelfwise.streaming.batches import batch_ids, read_batches, write_batch
 from shelfwise.streaming.jobs import CATALOG, CHANGES, add_changes, read_catalog, start_catalog
 
@@ -155,3 +158,20 @@ def category_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return (counts.join(m0, "c").join(m1, "c")
             .select(F.col("c").alias("bestSalesCategory"), "n_products", "n_improved", "n_worsened",
                     "median_rank_before", "median_rank_after"))
+
+
+def current_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, category, sales rank, also-viewed prices and filled price and title of every current product.
+
+    The change feed is merged into the catalogue first, so prices of related
+    products and the values that fill gaps are current ones as well.
+    """
+    checkpoint_root(spark)
+    current = catalog_upsert(spark, data_dir).checkpoint(eager=True)
+    features = enrichment_tables(current, tables.reviews(spark, data_dir))
+    return reduce(lambda left, right: left.join(right, "asin"), features.values())
+
+
+def run_current_product_features(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Write the feature table of the current catalogue."""
+    return write_table(current_product_features(spark, data_dir), out_path)

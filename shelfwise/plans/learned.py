@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,18 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import encode as EN
 from shelfwise.operators import regress as RG
 from shelfwise.operators import text as TX
+from shelfwise.operators.examples import TEST, TRAIN, rating_examples_from_reviews
 from shelfwise.operators.similar import nearest_rows
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import tables
-from shelfwise.sources.sinks import save_model, save_result
+from shelfwise.sources.sinks import save_model, save_result, write_table
 
 DEFAULT_PROBES = ("the", "and", "for")
 VECTOR_SIZE = 16
 MIN_COUNT = 100
 DEPTHS = (5, 7, 9, 12)
+# Reviews from this day on test the model that earlier ones train.
+REVIEW_CUTOFF = datetime(2014, 4, 1, tzinfo=timezone.utc)
 # MLlib averages the word vectors that each training partition learns, so this
 # number is part of the model. It does not depend on the size of the catalogue.
 TRAINING_PARTITIONS = 4
@@ -102,7 +107,6 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_processed_catalog(spark: SparkSession, data_dir: str, out_path: str) -> str:
     """Write the model-ready catalogue read by the word-vector and encoding jobs."""
-    from shelfwise.sources.sinks import write_table
     return write_table(_processed(spark, data_dir), out_path)
 
 
@@ -148,7 +152,6 @@ def rating_predictions(spark: SparkSession, data_dir: str, depth: int = 5, seed:
 
 def run_rating_predictions(spark: SparkSession, data_dir: str, out_path: str, seed: int = 42) -> str:
     """Write the depth-5 tree's scored test table."""
-    from shelfwise.sources.sinks import write_table
     return write_table(rating_predictions(spark, data_dir, 5, seed), out_path)
 
 
@@ -223,6 +226,32 @@ def feature_means(spark: SparkSession, data_dir: str, width: int = 8) -> DataFra
     ])).alias("p")).select("split", F.col("p.position").alias("position"), "n", F.col("p.mean").alias("mean"))
 
 
+# ---- ratings from raw reviews ----------------------------------------------------
+
+def _review_model(spark: SparkSession, data_dir: str, cutoff: datetime, seed: int):
+    """The fitted tree and all examples with its predictions."""
+    examples = rating_examples_from_reviews(tables.products(spark, data_dir), tables.reviews(spark, data_dir), cutoff)
+    rows = examples.withColumn("values", F.col("features")).withColumn("features", array_to_vector("values")).checkpoint(eager=True)
+    model = RG.fit_tree(rows.where(F.col("split") == TRAIN), 5, seed)
+    scored = RG.predictions(model, rows).withColumn("features", F.col("values"))
+    return model, scored.select(*examples.columns, "prediction")
+
+
+def review_rating_model(spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF, seed: int = 42) -> DataFrame:
+    """Ratings predicted from raw reviews and catalogue, by a tree trained on reviews before ``cutoff``."""
+    return _review_model(spark, data_dir, cutoff, seed)[1]
+
+
+def run_review_rating_model(spark: SparkSession, data_dir: str, out_dir: str, cutoff: datetime = REVIEW_CUTOFF, seed: int = 42) -> str:
+    """Write the training and test tables, keep the model and save its test error."""
+    model, scored = _review_model(spark, data_dir, cutoff, seed)
+    for split in (TRAIN, TEST):
+        write_table(scored.where(F.col("split") == split), f"{out_dir}/tables/{split}")
+    save_model(spark, model, f"{out_dir}/models/review_rating_tree")
+    test = spark.read.parquet(f"{out_dir}/tables/{TEST}")
+    return save_result(test.agg(RG.rmse("overall", "prediction").alias("test_rmse")), out_dir, "review_rating_model")
+
+
 # ---- all four learned tasks ------------------------------------------------------
 
 def run_learned_tasks(spark: SparkSession, data_dir: str, out_dir: str,

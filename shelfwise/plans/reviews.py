@@ -10,6 +10,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import enrich as E
 from shelfwise.operators import reviews as R
 from shelfwise.operators.co_reviews import shared_reviewers
+from shelfwise.operators.offsets import fair_ratings
 from shelfwise.operators.profile import describe_measures
 from shelfwise.operators.stats import exact_median
 from shelfwise.session import checkpoint_root
@@ -197,3 +198,9 @@ def co_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     known = visits.join(tables.products(spark, data_dir).select("asin"), "asin", "left_semi")
     shared = shared_reviewers(known.withColumnRenamed("asin", "item"), k)
     return shared.select(F.col("item").alias("asin"), "rank", "other", "n_shared")
+
+
+def fair_product_ratings(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
+    """Each product's mean rating, and the same corrected for generous or strict reviewers and for few ratings."""
+    rated = tables.reviews(spark, data_dir).select(F.col("asin").alias("item"), F.col("reviewerID").alias("rater"), usable("overall").alias("value"))
+    return fair_ratings(rated.dropna(), penalty).withColumnRenamed("item", "asin")
