@@ -31,22 +31,28 @@ def link_rank(nodes: DataFrame, links: DataFrame, follow: float = 0.85, toleranc
     largest ratio of the last two blocks times the block before it. This bounds
     all that is still to come; adding stops when it is known to ``tolerance``.
     """
-    checkpoint_root(nodes.sparkSession)
-    leaving = links.groupBy("src").agg((F.lit(follow) / F.count("*")).alias("weight"))
-    weighted = links.join(leaving, "src").checkpoint(eager=True)
+    spark = nodes.sparkSession
+    checkpoint_root(spark)
+    # The links stay where their source is hashed to, so that a step moves only what arrives.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lists = links.repartition(parts, "src").groupBy("src").agg(F.collect_list("dst").alias("to")).persist()
+    lists.count()  # how they are dealt out is known to later plans once they are there
+    counts = lists.select(F.explode("to").alias("asin")).groupBy("asin").agg(F.count("*").alias("n_links"))
     start = F.lit(1 - follow)
     term = nodes.select("asin", start.alias("term"))
-    state = nodes.select("asin", F.lit(None).cast("double").alias("block"), start.alias("total"))
+    state = nodes.join(counts, "asin", "left").select(
+        "asin", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.lit(None).cast("double").alias("block"), start.alias("total"))
     while True:
         terms = []
         for _ in range(steps):
-            term = (weighted.join(term.withColumnRenamed("asin", "src"), "src")
-                    .groupBy(F.col("dst").alias("asin")).agg(F.sum(F.col("weight") * F.col("term")).alias("term")).checkpoint(eager=True))
+            passed = lists.join(term.withColumnRenamed("asin", "src"), "src").select(
+                F.explode("to").alias("asin"), (F.col("term") * follow / F.size("to")).alias("term"))
+            term = passed.groupBy("asin").agg(F.sum("term").alias("term")).checkpoint(eager=True)
             terms.append(term)
         block = reduce(DataFrame.unionByName, terms).groupBy("asin").agg(F.sum("term").alias("arrived"))
         arrived = F.coalesce("arrived", F.lit(0.0))
         state = state.join(block, "asin", "left").select(
-            "asin", F.col("block").alias("before"), arrived.alias("block"), (F.col("total") + arrived).alias("total")).checkpoint(eager=True)
+            "asin", "n_links", F.col("block").alias("before"), arrived.alias("block"), (F.col("total") + arrived).alias("total")).checkpoint(eager=True)
         ratio = F.when(F.col("before") > 0, F.col("block") / F.col("before"))
         seen = state.agg(F.min(ratio).alias("low"), F.max(ratio).alias("high"), F.max(F.col("block") / F.col("total")).alias("part")).first()
         moving = term.agg(F.sum("term")).first()[0]
@@ -62,11 +68,10 @@ def link_rank(nodes: DataFrame, links: DataFrame, follow: float = 0.85, toleranc
         if moving * follow / (1 - follow) ** 2 <= tolerance:
             rest = 0.0
             break
-    scored = state.select("asin", (F.col("total") + rest * F.col("block")).alias("score"))
+    lists.unpersist()
+    scored = state.select("asin", "n_links", (F.col("total") + rest * F.col("block")).alias("score"))
     mean = scored.agg(F.avg("score")).scalar()
-    counts = weighted.groupBy(F.col("dst").alias("asin")).agg(F.count("*").alias("n_links"))
-    return scored.join(counts, "asin", "left").select("asin", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                                                      (F.col("score") / mean).alias("score"))
+    return scored.withColumn("score", F.col("score") / mean)
 
 
 def spread_categories(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scores and categories that spread along product links, against plain Python and NumPy."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,27 @@ def test_rank_solves_the_equations(spark, name):
     assert all(abs(r.score / expected[r.asin] - 1) < 1e-3 for r in rows)
 
 
+def test_rank_moves_the_links_once(spark, monkeypatch):
+    """No step sends the links to other machines again, only what arrives over them."""
+    frame = type(spark.range(1))
+    plans, checkpoint = [], frame.checkpoint
+
+    def noted(df, eager=True):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        link_rank(spark.createDataFrame([(f"P{i}",) for i in range(60)], "asin string"), spark.createDataFrame(GRAPHS["random"], LINKS))
+    finally:
+        spark.conf.set(key, before)
+    moves = [len(re.findall(r"Exchange hashpartitioning\(src#\d+, \d+\), ENSURE_REQUIREMENTS", p)) for p in plans]
+    assert max(moves) == 1
+
+
 def plain_fill(categories, links):
     near = {n: set() for n in categories}
     for s, d in links:
