@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow import map_rows, packed
 from shelfwise.llm.components import components
+from shelfwise.llm.selection import maybe_among
 from shelfwise.llm.storage import read, stored
 from shelfwise.llm.words import hashed_words, mix, ngram_hashes
 
@@ -171,6 +172,21 @@ class PrefixTree:
                 todo.extend((x, y, end, overlap) for x, y in zip(cuts[:-1], cuts[1:]))
 
 
+def least_widespread(members: DataFrame) -> DataFrame:
+    """The members without the most widespread elements of each document.
+
+    Similar documents share ``least_shared`` elements. Each may leave out fewer
+    than that, those found in most documents first: of the elements that two
+    similar ones share, both keep the least widespread. So passages that many
+    documents hold do not make all of them hang together. ``least`` is the
+    smallest document that keeps the element.
+    """
+    widest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "item").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = members.withColumn("so_far", F.sum("times").over(widest_first)).where("so_far >= least_shared").drop("so_far", "least")
+    meeting = kept.groupBy("item").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last").drop("last")
+    return stored(kept.join(meeting, "item"), "meeting")
+
+
 def hanging_together(members: DataFrame) -> DataFrame:
     """``doc_id, size, place, elements``: one place for all documents that meet one
     another over any elements, directly or through others, and its size in all."""
@@ -271,30 +287,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
     groups = (firsts.groupBy("item")
               .agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
               .where("n > 1").groupBy("n", "least", "who").agg(F.min("item").alias("item"), F.count("*").alias("times"))
-              .select("item", "least", "times"))
+              .select("item", "n", "least", "times"))
     members = stored(firsts.join(groups, "item"), "members")
-    # Texts that meet others move here once; the comparisons below read these alone.
-    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-
-    def spread(parts):
-        for part in parts:
-            sets = shingle_sets([t for _, t, *_ in part], n)
-            for (doc_id, _, places, lows, highs), elements in zip(part, sets):
-                data = in_order(elements, common).tobytes()
-                for place, low, high in zip(places, lows, highs):
-                    yield place, low, high, doc_id, data
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
-        tree = PrefixTree([np.frombuffer(b, dtype=np.uint64) for b in table.column("elements").to_pylist()])
+        tree = PrefixTree([in_order(items, common) for items in shingle_sets(table.column("text").to_pylist(), n)])
         found = list(packed(((ids[i], ids[j]) for i, j in tree.links(percent)), "a long, b long"))
         return pa.Table.from_batches(found, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     def compared(places: DataFrame) -> DataFrame:
         """Links between documents that share a place and block."""
-        of_each = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "low", "high")).alias("p"))
-        of_each = of_each.select("doc_id", *[F.col(f"p.{c}").alias(c) for c in ("place", "low", "high")])
-        sent = map_rows(texts.join(of_each, "doc_id"), spread, "place long, low long, high long, doc_id long, elements binary")
+        places = stored(places.distinct(), "places")
+        # Only texts that are compared move.
+        sent = maybe_among(docs, places, "placed").where("placed").drop("placed").join(places, "doc_id")
         return stored(sent.groupBy("place", "low", "high").applyInArrow(compare, "a long, b long"), "links")
 
     # Most documents meet few others and are compared in one place. Where more
@@ -302,13 +308,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, block_elem
     # where nearly all that are similar meet. Those that are not settled by then
     # are compared block by block.
     one_block = [F.lit(0).cast("long").alias(c) for c in ("low", "high")]
-    near = hanging_together(members)
+    near = hanging_together(least_widespread(members))
     fits = F.col("elements") <= block_elements
     links = compared(near.where(fits).select("doc_id", "place", *one_block))
     apart = stored(members.join(near.where(~fits).select("doc_id"), "doc_id", "left_semi"), "apart")
     if not apart.isEmpty():
         first_links = compared(beside_alike(apart, block_elements))
-        rest = unsettled(apart, first_links)
+        rest = least_widespread(unsettled(apart, first_links))
         near = hanging_together(rest).join(rest.select("doc_id", "label").distinct(), "doc_id")
         whole = F.col("elements") <= WHOLE_BLOCKS * block_elements
         by_element = rest.join(near.where(~whole).select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "label", "item")

@@ -7,10 +7,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm import (benchmark_overlap, byte_bpe, embedding_forest, language_id, ngram_join, preferences, quality,
                            repeated_passages, token_shards, toxicity)
+from shelfwise.llm.selection import maybe_among
 
 DOCS = "doc_id long, text string, a long, items string"
 
@@ -87,6 +89,23 @@ def test_large_groups_are_sent_once(spark):
     assert ngram_join.between_groups(labelled, 5000).count() == 598 + 2 * 15
 
 
+def test_common_passages_do_not_tie_documents_together(spark):
+    """Made-up elements: all documents hold the first 13, pairs of them share 14 or more in all."""
+    rows = [(d, 100, 14, 400, 1, 0, item) for d in range(400) for item in range(13)]
+    rows += [(d, 100, 14, 2, 1, d - d % 2, 100 + d // 2) for d in range(400)]
+    members = spark.createDataFrame(rows, "doc_id long, size long, least_shared int, n long, times long, least long, item long")
+    near = ngram_join.hanging_together(ngram_join.least_widespread(members))
+    assert sorted(r.ids for r in near.groupBy("place").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).collect()) == \
+        [[d, d + 1] for d in range(0, 400, 2)]
+
+
+def test_rows_that_may_be_among_ids(spark):
+    rows = spark.range(-2000, 2000).selectExpr("if(id = 0, null, id) AS doc_id", "id % 3 AS a")
+    found = maybe_among(rows, rows.where("a = 1").select("doc_id"), "listed")
+    assert found.columns == ["doc_id", "a", "listed"] and found.count() == 4000
+    assert found.where("a = 1 AND NOT listed").count() == 0 and found.where("a <> 1 AND listed").count() < 40
+
+
 def test_without_repeats(docs, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
