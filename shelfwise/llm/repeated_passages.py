@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrow import map_arrays, map_rows
+from shelfwise.llm.selection import maybe_among
 from shelfwise.llm.storage import read, stored
 from shelfwise.llm.words import hashed_words, ngram_hashes
 
@@ -55,7 +56,8 @@ def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False
     Of rows that repeat a ``doc_id``, neither counts as earlier than the other.
     Rows without a ``doc_id`` are left out.
     """
-    whole = docs.select("doc_id", "text", *others).where("doc_id is not null")
+    # The other columns go by number in here, whatever they are called.
+    whole = docs.select("doc_id", "text", *(F.col(c).alias(f"other_{i}") for i, c in enumerate(others))).where("doc_id is not null")
     docs = whole.select("doc_id", "text")
 
     def marked(parts):
@@ -64,23 +66,24 @@ def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False
                 items = np.unique(marks(words, window)).view(np.int64)
                 yield items, np.full(len(items), doc_id)
 
-    found = map_arrays(docs, marked, "item long, doc_id long")
-    twice = found.groupBy("item").count().where("count > 1").select("item")
-    shared = stored(found.join(twice, "item", "left_semi").groupBy("doc_id").agg(F.collect_set("item").alias("items")), "marks")
+    found = map_arrays(docs, marked, "item long, doc_id long").withColumn("n", F.count("*").over(Window.partitionBy("item")))
+    shared = stored(found.where("n > 1").groupBy("doc_id").agg(F.collect_set("item").alias("items")), "marks")
+    # Texts without a shared mark repeat no other text. They stay where they are;
+    # the others move once, for both joins below.
+    sharing = maybe_among(whole, shared, "sharing")
+    alone, met = (sharing.where(c).drop("sharing") for c in ("not sharing", "sharing"))
 
     def windows(parts):
         for part in parts:
-            for (doc_id, _, items), words in _texts_with_hashes(part):
+            for (doc_id, *_, items), words in _texts_with_hashes(part):
                 shown = np.isin(marks(words, window).view(np.int64), items)
                 hashes = np.unique(ngram_hashes(words, window)[shown]).view(np.int64)
                 yield hashes, np.full(len(hashes), doc_id)
 
     # One row for each different window of a document; repeats within a
     # document are found from its text alone.
-    compared = map_arrays(docs.join(shared, "doc_id"), windows, "item long, doc_id long")
-    earliest = (compared.groupBy("item").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id").select("item", "first_id"))
-    repeated = (compared.join(earliest, "item").where("doc_id > first_id")
+    compared = map_arrays(met.join(shared, "doc_id"), windows, "item long, doc_id long")
+    repeated = (compared.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("item"))).where("doc_id > first_id")
                 .groupBy("doc_id").agg(F.collect_set("item").alias("items")))
 
     def cut(parts):
@@ -104,7 +107,8 @@ def without_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False
                     yield doc_id, len(words), n_removed, b" ".join(kept).decode(), *rest
 
     schema = ", ".join(["doc_id long, n_words long, n_removed long, text string", *(f"{c} string" for c in others)])
-    return map_rows(whole.join(repeated, "doc_id", "left"), cut, schema)
+    none = alone.withColumn("items", F.lit(None).cast("array<long>"))
+    return map_rows(met.join(repeated, "doc_id", "left").unionByName(none), cut, schema)
 
 
 def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:

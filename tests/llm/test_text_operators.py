@@ -106,6 +106,12 @@ def test_rows_that_may_be_among_ids(spark):
     assert found.where("a = 1 AND NOT listed").count() == 0 and found.where("a <> 1 AND listed").count() < 40
 
 
+def test_windows_are_computed_once(docs):
+    """One pass finds the repeated windows, one cuts them."""
+    plan = repeated_passages.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 2
+
+
 def test_without_repeats(docs, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
@@ -120,6 +126,8 @@ def test_without_repeats(docs, texts):
     assert by_id(repeated_passages.without_repeats(docs)) == expected
     kept = by_id(repeated_passages.without_repeats(docs, keep_layout=True))
     assert kept[100][2] is None and kept[102][2] == " \n\t "
+    named = docs.withColumnRenamed("a", "sharing").withColumn("sharing", F.lit("y"))
+    assert {r[3:] for r in by_id(repeated_passages.without_repeats(named, others=["items", "sharing"])).values()} == {("x", "y")}
 
 
 def test_byte_bpe_round_trip(docs, texts):
